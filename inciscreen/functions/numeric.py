@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _exact_div(a: Column, b: Column) -> Column:
@@ -113,12 +114,15 @@ def t_two_sided_p(t: float, df: float) -> float:
     return regularized_incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-@pandas_udf("double")
-def t_test_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    """Vectorised two-sided p-value of Student's t; NaN where t is null, so
-    callers guard it with `when(t.isNotNull(), ...)`."""
+def _p_values(t: pd.Series, df: pd.Series) -> pd.Series:
     out = np.full(len(t), np.nan)
     for i, (tv, dv) in enumerate(zip(t, df)):
         if pd.notna(tv) and pd.notna(dv):
             out[i] = t_two_sided_p(float(tv), float(dv))
     return pd.Series(out)
+
+
+def t_test_p_value(t: Column, df: Column) -> Column:
+    """Two-sided p-value of Student's t as an Arrow-batched pandas UDF; NaN
+    where t is null, so callers guard it with `when(t.isNotNull(), ...)`."""
+    return pandas_udf(_p_values, DoubleType())(t, df)

@@ -2,7 +2,8 @@
 
 Jobs write their tables under the shared folder that the cluster names in
 `spark.checkpoint.dir` (every executor and the driver can reach it), in a
-sub-folder `inciscreen/`. Nothing is written to a machine-local folder.
+sub-folder `inciscreen/`; without that setting, under the session's
+warehouse folder. Nothing is written to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -16,14 +17,11 @@ OUTPUT_SUBDIR = "inciscreen"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from the session."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder, read from the session: the checkpoint
+    folder, else the session's warehouse folder (also cluster storage)."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors"
-        )
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     return path.rstrip("/")
 
 
