@@ -126,3 +126,16 @@ def t_test_p_value(t: Column, df: Column) -> Column:
     """Two-sided p-value of Student's t as an Arrow-batched pandas UDF; NaN
     where t is null, so callers guard it with `when(t.isNotNull(), ...)`."""
     return pandas_udf(_p_values, DoubleType())(t, df)
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's code into the task, so executors compute the
+    p-value without the package being installed on them."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
