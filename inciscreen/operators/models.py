@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import t_test_p_value
+from ..settings import materialize
 from .features import FEATURES
 
 LINEAR_MODELS = ("linear", "ridge", "lasso")
@@ -52,19 +53,28 @@ def forest_estimator(seed: int = 42, trees: int = 100, depth: int = 10) -> Rando
                                  bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def boosting_estimator(seed: int = 42, rounds: int = 100, depth: int = 5, rate: float = 0.1) -> GBTRegressor:
-    """Squared-error boosting; fitted on the label minus the training mean
-    (see `fit_boosting`)."""
-    return GBTRegressor(featuresCol="features_raw", labelCol="_residual", predictionCol="_boost",
-                        maxIter=rounds, maxDepth=depth, stepSize=rate, seed=seed, lossType="squared")
+def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42, rounds: int = 100, depth: int = 5,
+                 rate: float = 0.1, checkpoint_every: int = 5) -> DataFrame:
+    """Squared-error gradient boosting from the training mean: each round fits
+    a regression tree of depth at most `depth` to the current residuals and
+    adds it scaled by `rate`. Returns the test rows with `prediction`.
 
-
-def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42) -> DataFrame:
-    """Boost from the training mean: the trees fit rating - mean and the mean
-    is added back to their sum."""
+    Every tree is an MLlib distributed fit; the running scores of the
+    training and test rows are checkpointed every few rounds so the plans
+    stay short and a lost executor recomputes at most those rounds.
+    """
     mean = train.agg(F.avg("rating")).first()[0]
-    model = boosting_estimator(seed).fit(train.withColumn("_residual", F.col("rating") - F.lit(mean)))
-    return model.transform(test).withColumn("prediction", F.col("_boost") + F.lit(mean)).drop("_boost")
+    tr = train.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean))
+    te = test.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean))
+    for m in range(rounds):
+        tree = DecisionTreeRegressor(featuresCol="features_raw", labelCol="_r", predictionCol="_t",
+                                     maxDepth=depth, seed=seed + m)
+        model = tree.fit(tr.withColumn("_r", F.col("rating") - F.col("_f")))
+        tr = model.transform(tr).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
+        te = model.transform(te).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
+        if (m + 1) % checkpoint_every == 0:
+            tr, te = materialize(tr), materialize(te)
+    return te.withColumnRenamed("_f", "prediction")
 
 
 def regression_metrics(predictions: DataFrame, train_rows: DataFrame | None = None) -> DataFrame:

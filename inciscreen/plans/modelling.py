@@ -139,11 +139,18 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         "model", "train_rows", "test_rows", "rmse", "mae", "r2"
     )
     metrics = sinks.write_table(metrics, os.path.join(out_dir, "metrics"))
+    save_linear_model(data, out_dir)
+    return metrics, data
+
+
+def save_linear_model(data: RatingData, out_dir: str) -> None:
+    """Save the selected linear model as one pipeline (brand grouping with the
+    top brands, label codes, feature derivation, training scaler, feature
+    order, coefficients), plus the top brands and label codes as tables."""
     linear = PipelineModel(data.stages + fit_linear_kind(data.train, "linear"))
     linear.write().overwrite().save(os.path.join(out_dir, "linear_model"))
     sinks.write_table(data.top, os.path.join(out_dir, "top_brands"))
-    sinks.write_table(feat.label_codes_frame(spark, data.labels), os.path.join(out_dir, "label_codes"))
-    return metrics, data
+    sinks.write_table(feat.label_codes_frame(data.spark, data.labels), os.path.join(out_dir, "label_codes"))
 
 
 def train_rating_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +163,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_linear_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved linear model for this data, trained first if absent."""
-    path = os.path.join(_model_dir(spark, data_dir), "linear_model")
+    """The saved linear model for this data, fitted and saved first if absent."""
+    out_dir = _model_dir(spark, data_dir)
+    path = os.path.join(out_dir, "linear_model")
     try:
         return PipelineModel.load(path)
     except Exception:
-        train_models(spark, data_dir)
+        save_linear_model(RatingData(spark, data_dir), out_dir)
         return PipelineModel.load(path)
 
 
