@@ -73,6 +73,8 @@ def write_dashboard_csv(df: DataFrame, path: str) -> None:
                 first = False
                 batch = pd.concat([pd.DataFrame({"value": [header]}), batch], ignore_index=True)
             yield batch
+        if first:
+            yield pd.DataFrame({"value": [header]})
 
     lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
 
