@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalogs, screen, substances
-from ..settings import materialize, output_root
+from ..settings import materialize, output_root, spread
 from ..sources import sinks
 from ..sources.tables import read_table
 
@@ -32,13 +32,13 @@ def substance_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retail_ingredient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = catalogs.explode_retail_ingredients(read_table(spark, data_dir, "retail_catalog"))
+    rows = catalogs.explode_retail_ingredients(spread(read_table(spark, data_dir, "retail_catalog")))
     flagged = screen.flag_ingredients(rows, substance_set(spark, data_dir))
     return flagged.select(*catalogs.RETAIL_ROW_COLUMNS, "restricted_ingredient", "cmr")
 
 
 def skincare_ingredient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = catalogs.explode_skincare_ingredients(read_table(spark, data_dir, "skincare_catalog"))
+    rows = catalogs.explode_skincare_ingredients(spread(read_table(spark, data_dir, "skincare_catalog")))
     flagged = screen.flag_ingredients(rows, substance_set(spark, data_dir))
     return flagged.select(*catalogs.SKINCARE_ROW_COLUMNS, "restricted_ingredient", "cmr")
 
