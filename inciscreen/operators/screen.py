@@ -115,26 +115,36 @@ def rollup_retail(flagged: DataFrame) -> DataFrame:
     position) order; rating is the mean over rows; reviews the sum over rows
     (reviews x tokens, 0 if all null) and `reviews_per_product` the first
     non-null value; counts are occurrences.
+
+    The token-scale part has only numeric buffers, so it is a hash aggregate
+    with map-side combine. The "first" columns are the same on every row of
+    a listing, so they are taken from each listing's first row (position 0)
+    only: the text-valued aggregate sees one row per listing, not per token.
+    Both sides come out partitioned by product_id and join without another
+    exchange.
     """
-    order = F.struct("src_order", "position")
-    agg = (
-        flagged.filter(F.col("product_id").isNotNull())
+    rows = flagged.filter(F.col("product_id").isNotNull())
+    measures = rows.groupBy("product_id").agg(
+        F.avg("rating").alias("rating"),
+        F.coalesce(F.sum("reviews"), F.lit(0.0)).alias("reviews"),
+        *_risk_counts(),
+    )
+    order = F.col("src_order")
+    firsts = (
+        rows.filter(F.col("position") == 0)
         .groupBy("product_id")
         .agg(
             _first_non_null("product_name", order),
             _first_non_null("brand_name", order),
             _first_non_null("product_type", order),
             _first_non_null("price_usd", order),
-            F.avg("rating").alias("rating"),
-            F.coalesce(F.sum("reviews"), F.lit(0.0)).alias("reviews"),
             _first_non_null("loves_count", order),
-            *_risk_counts(),
             F.min_by(F.col("reviews"), F.when(F.col("reviews").isNotNull(), order)).alias(
                 "reviews_per_product"
             ),
         )
     )
-    return _with_flags(agg)
+    return _with_flags(measures.join(firsts, "product_id"))
 
 
 def rollup_skincare(flagged: DataFrame) -> DataFrame:
