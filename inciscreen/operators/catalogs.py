@@ -141,3 +141,110 @@ def skincare_dropped_listings(skincare: DataFrame) -> DataFrame:
     return skincare.select("src_order", "Brand", "Name", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB, over the raw tables) for the tokenised catalogs,
+# stated independently of the Spark code above. The CTEs build on the list's
+# `substance_sets` CTE.
+def _quoted_sql_pattern() -> str:
+    return "''(?s:(?:[^''\\\\]|\\\\.)*)''|\"(?s:(?:[^\"\\\\]|\\\\.)*)\""
+
+
+def _unescape_sql(expr: str) -> str:
+    """Python string-literal escapes used in the exports."""
+    return (
+        f"replace(replace(replace(replace(replace(replace(replace({expr}, '\\\\', chr(2)), "
+        f"'\\''', ''''), '\\\"', '\"'), '\\xa0', chr(160)), '\\n', chr(10)), '\\t', chr(9)), chr(2), '\\')"
+    )
+
+
+def _catalog_ctes() -> str:
+    from ..functions.sql_text import WS, collapse, strip, title
+
+    keep = ", ".join(f"'{c}'" for c in KEEP_CATEGORIES)
+    exclude = ", ".join(f"'{c}'" for c in EXCLUDE_CATEGORIES)
+    quoted = _quoted_sql_pattern()
+    fixed = f"regexp_replace(ingredients, ',{WS}*\\]{WS}*$', ']')"
+    skeleton = (
+        f"replace(regexp_replace(regexp_replace({fixed}, '{quoted}', chr(1), 'g'), '{WS}+', '', 'g'), "
+        f"chr(1) || ',', '')"
+    )
+    items = f"list_transform(regexp_extract_all({fixed}, '{quoted}'), lambda q: {_unescape_sql('q[2:-2]')})"
+    parsed = f"CASE WHEN {skeleton} IN ('[]', '[' || chr(1) || ']') THEN {items} END"
+    ws_inner = WS[1:-1]
+    inci = strip(collapse(
+        f"regexp_replace(regexp_replace(upper(tok), '\\(.*?\\)', '', 'g'), '[^A-Z{ws_inner}]', '', 'g')"
+    ))
+    stok = f"list_filter(list_transform(string_split(coalesce(Ingredients, ''), ','), lambda p: upper({strip('p')})), lambda p: p <> '')"
+    return f"""
+retail_parsed AS (
+  SELECT src_order, product_id, product_name, brand_name, ingredients, primary_category, secondary_category,
+         {strip(title('primary_category'))} AS product_type, price_usd, rating, reviews, loves_count,
+         {parsed} AS items
+  FROM retail_catalog
+),
+retail_tokens AS (
+  SELECT *, flatten(list_transform(items, lambda it: string_split(it, ','))) AS toks
+  FROM retail_parsed
+  WHERE ingredients IS NOT NULL AND primary_category IN ({keep})
+    AND NOT coalesce(secondary_category IN ({exclude}), false)
+),
+retail_tok AS (
+  SELECT src_order, product_id, product_name, brand_name, product_type, price_usd, rating, reviews, loves_count,
+         unnest(toks) AS tok, (generate_subscripts(toks, 1) - 1)::INTEGER AS position
+  FROM retail_tokens WHERE items IS NOT NULL
+),
+retail_rows AS (
+  SELECT t.src_order, t.position, t.product_id, t.product_name, t.brand_name, t.product_type, t.ingredient,
+         t.price_usd, t.rating, t.reviews, t.loves_count,
+         (s.ingredient IS NOT NULL)::INTEGER AS restricted_ingredient, coalesce(s.is_cmr, 0)::INTEGER AS cmr
+  FROM (SELECT *, {inci} AS ingredient FROM retail_tok) t
+  LEFT JOIN substance_sets s ON t.ingredient = s.ingredient
+),
+retail_dropped AS (
+  SELECT src_order, product_id,
+    CASE WHEN ingredients IS NULL THEN 'null_ingredients'
+         WHEN NOT coalesce(primary_category IN ({keep}), false) THEN 'category_not_kept'
+         WHEN coalesce(secondary_category IN ({exclude}), false) THEN 'category_excluded'
+         WHEN items IS NULL THEN 'not_a_list'
+         WHEN len(items) = 0 THEN 'no_tokens' END AS reason
+  FROM retail_parsed
+),
+skin_pieces AS (
+  SELECT src_order, Brand AS brand, Name AS name, {strip(title('Label'))} AS product_type, Price AS price,
+         Rank AS rank, Ingredients, {stok} AS toks
+  FROM skincare_catalog
+),
+skin_tok AS (
+  SELECT src_order, brand, name, product_type, price, rank,
+         regexp_replace(unnest(CASE WHEN len(toks) = 0 THEN [NULL::VARCHAR] ELSE toks END), '\\.$', '') AS ingredient,
+         (generate_subscripts(CASE WHEN len(toks) = 0 THEN [NULL::VARCHAR] ELSE toks END, 1) - 1)::INTEGER AS position
+  FROM skin_pieces WHERE NOT coalesce(starts_with(Ingredients, 'Visit'), false)
+),
+skincare_rows AS (
+  SELECT t.src_order, t.position, t.brand, t.name, t.product_type, t.ingredient, t.price, t.rank,
+         (s.ingredient IS NOT NULL)::INTEGER AS restricted_ingredient, coalesce(s.is_cmr, 0)::INTEGER AS cmr
+  FROM skin_tok t LEFT JOIN substance_sets s ON t.ingredient = s.ingredient
+  WHERE NOT coalesce(starts_with(t.ingredient, 'VISIT'), false)
+),
+skincare_dropped AS (
+  SELECT src_order, Brand, Name,
+    CASE WHEN coalesce(starts_with(Ingredients, 'Visit'), false) THEN 'redirect_text'
+         WHEN len(toks) > 0 AND list_bool_and(list_transform(toks, lambda t: starts_with(regexp_replace(t, '\\.$', ''), 'VISIT')))
+         THEN 'only_visit_tokens' END AS reason
+  FROM skin_pieces
+)"""
+
+
+def _with_list(body: str) -> str:
+    from .substances import LIST_CLEAN_CTE
+
+    return f"WITH {LIST_CLEAN_CTE},{CATALOG_CTES}\n{body}"
+
+
+CATALOG_CTES = _catalog_ctes()
+RETAIL_INGREDIENT_ROWS_SQL = _with_list("SELECT * FROM retail_rows")
+SKINCARE_INGREDIENT_ROWS_SQL = _with_list("SELECT * FROM skincare_rows")
+RETAIL_DROPPED_LISTINGS_SQL = _with_list("SELECT src_order, product_id, reason FROM retail_dropped WHERE reason IS NOT NULL")
+SKINCARE_DROPPED_LISTINGS_SQL = _with_list("SELECT src_order, Brand AS \"Brand\", Name AS \"Name\", reason FROM skincare_dropped WHERE reason IS NOT NULL")
+DISTINCT_CATEGORIES_SQL = "SELECT DISTINCT primary_category FROM retail_catalog WHERE ingredients IS NOT NULL"

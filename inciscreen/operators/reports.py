@@ -143,6 +143,18 @@ def api_stats_by_type(products: DataFrame, more_than: int = 10) -> DataFrame:
     )
 
 
+def _exact(price: Column) -> Column:
+    """A price as the decimal it is written as, so sums are exact and do not
+    depend on the order rows are added in (that is, on the partitioning)."""
+    return price.cast("decimal(28,10)")
+
+
+def exact_mean_half_even(total: Column, n: Column) -> Column:
+    """Mean from an exact decimal total: the double nearest to the true mean,
+    rounded to 2 decimals half to even on that binary value."""
+    return round_half_even(F.try_divide(total, n).cast("double"))
+
+
 def top_risk_brands(products: DataFrame, n: int = 10) -> DataFrame:
     """The n brands (ignoring case and accents) with the most restricted
     products, with CMR products and the mean price (half to even)."""
@@ -150,7 +162,7 @@ def top_risk_brands(products: DataFrame, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("has_restricted_ingredient").alias("hr"),
         F.sum("has_cmr").alias("hc"),
-        F.sum("price_usd").alias("sp"),
+        F.sum(_exact(F.col("price_usd"))).alias("sp"),
         F.count("price_usd").alias("np"),
     )
     merged = plain.groupBy(fold_key(F.col("brand_name")).alias("_fold")).agg(
@@ -163,7 +175,7 @@ def top_risk_brands(products: DataFrame, n: int = 10) -> DataFrame:
     )
     out = merged.filter(F.col("nb_restricted_products") >= 1).select(
         "brand_name", "total_products", "nb_restricted_products", "nb_cmr_products",
-        round_half_even(F.try_divide(F.col("sp"), F.col("np"))).alias("avg_price"),
+        exact_mean_half_even(F.col("sp"), F.col("np")).alias("avg_price"),
     )
     return out.orderBy(
         F.col("nb_restricted_products").desc(),
@@ -178,7 +190,7 @@ def _catalog_side(products: DataFrame, key: Column, price: str, integer_price: b
     plain = products.groupBy(key.alias("_key")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("has_restricted_ingredient").alias("hr"),
-        F.sum(price).alias("sp"),
+        F.sum(F.col(price) if integer_price else _exact(F.col(price))).alias("sp"),
         F.count(price).alias("np"),
     )
     side = plain.filter(F.col("_key").isNotNull()).groupBy(fold_key(F.col("_key")).alias("_fold")).agg(
@@ -191,7 +203,7 @@ def _catalog_side(products: DataFrame, key: Column, price: str, integer_price: b
     avg = (
         mean_half_up(F.col("sp"), F.col("np"))
         if integer_price
-        else round_half_even(F.try_divide(F.col("sp"), F.col("np")))
+        else exact_mean_half_even(F.col("sp"), F.col("np"))
     )
     return side.select(
         "_fold", "_label", "total", pct_half_up(F.col("hr"), F.col("total")).alias("pct"), avg.alias("avg")
@@ -355,3 +367,107 @@ def lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
 def named_products(products: DataFrame, order_by: Sequence[str] = ("product_id",)) -> DataFrame:
     """Products that have a name, all columns, sorted by `order_by`."""
     return products.filter(F.col("product_name").isNotNull()).orderBy(*[F.col(c).asc() for c in order_by])
+
+
+# Reference SQL (DuckDB, over the raw tables) for the reports, built on the
+# product-table CTEs. Case- and accent-insensitive keys are
+# strip_accents(lower(x)); exact rounding is done in integers.
+def _reference_sql() -> dict[str, str]:
+    from ..functions.sql_text import fold
+    from .screen import with_products
+
+    def pct(num: str, den: str) -> str:
+        return f"((2000 * ({num}) + ({den})) // (2 * ({den}))) / 10.0"
+
+    def mean2(total: str, n: str) -> str:
+        return f"((200 * ({total}) + ({n})) // (2 * ({n}))) / 100.0"
+
+    counts = ("count(*)::BIGINT AS total_products, sum(has_restricted_ingredient)::BIGINT AS restricted_products, "
+              "sum(has_cmr)::BIGINT AS cmr_products")
+    shares = ("restricted_products * 100.0::DOUBLE / total_products AS pct_restricted, "
+              "cmr_products * 100.0::DOUBLE / total_products AS pct_cmr")
+    risk = f"""SELECT min(product_type) AS product_type, count(*)::BIGINT AS total_products,
+        {mean2('sum(restricted_ingredient_count)', 'count(*)')} AS avg_restricted_ingredients,
+        {mean2('sum(cmr_count)', 'count(*)')} AS avg_cmr,
+        sum(has_restricted_ingredient)::BIGINT AS nb_restricted_products, sum(has_cmr)::BIGINT AS nb_cmr_products,
+        {pct('sum(has_restricted_ingredient)', 'count(*)')} AS pct_restricted,
+        {pct('sum(has_cmr)', 'count(*)')} AS pct_cmr,
+        max(restricted_ingredient_count) AS max_restricted_ingredients
+      FROM retail_products GROUP BY {fold('product_type')} HAVING count(*) > 10"""
+
+    def side(table: str, key: str, price: str, integer_price: bool) -> str:
+        avg = (mean2(f"sum({price})", f"count({price})") if integer_price
+               else f"round_even((sum({price}::DECIMAL(28,10)) / count({price}))::DOUBLE, 2)")
+        return f"""SELECT {fold(key)} AS k, min({key}) AS label, count(*)::BIGINT AS total,
+            {pct('sum(has_restricted_ingredient)', 'count(*)')} AS pct, {avg} AS avg
+          FROM {table} WHERE {key} IS NOT NULL GROUP BY {fold(key)}"""
+
+    facial = ", ".join(f"'{fold(repr(t))}'".replace("'", "") for t in ())
+    del facial
+    folded_type = (
+        "CASE WHEN " + fold("product_type") + " IN ("
+        + ", ".join("'" + t.lower() + "'" for t in FACIAL_TYPES)
+        + ") THEN 'Skincare' ELSE product_type END"
+    )
+
+    def compare(label: str, rkey: str, skey_table: str, skey: str) -> str:
+        return f"""WITH_PRODUCTS
+        SELECT r.label AS {label}, r.total AS total_retail, r.pct AS pct_restricted_retail, r.avg AS price_avg_retail,
+               s.total AS total_skincare, s.pct AS pct_restricted_skincare, s.avg AS price_avg_skincare
+        FROM ({side('retail_products', rkey, 'price_usd', False)}) r
+        JOIN ({side(skey_table, skey, 'price', True)}) s ON r.k = s.k
+        ORDER BY pct_restricted_retail DESC, {label}"""
+
+    listing = "product_id, product_name, brand_name, product_type, price_usd, rating"
+    risk_listing = listing + ", restricted_ingredient_count, cmr_count"
+    bodies = {
+        "prevalence": f"""SELECT 'retail' AS catalog, {counts}, {shares} FROM (SELECT * FROM retail_products)
+            UNION ALL SELECT 'skincare', {counts}, {shares} FROM (SELECT * FROM skincare_products)""",
+        "type_summary": f"""SELECT product_type, {counts},
+              sum(has_restricted_ingredient) * 100.0::DOUBLE / count(*) AS pct_restricted,
+              sum(has_cmr) * 100.0::DOUBLE / count(*) AS pct_cmr
+            FROM retail_products WHERE product_type IS NOT NULL GROUP BY product_type
+            ORDER BY pct_restricted DESC, product_type""",
+        "brand_summary": f"""SELECT brand_name, {counts} FROM retail_products WHERE brand_name IS NOT NULL
+            GROUP BY brand_name ORDER BY restricted_products DESC, brand_name LIMIT 10""",
+        "market_metrics": """SELECT has_restricted_ingredient, count(*)::BIGINT AS products, avg(price_usd) AS avg_price,
+              avg(rating) AS avg_rating, avg(reviews) AS avg_reviews, avg(loves_count)::DOUBLE AS avg_loves
+            FROM retail_products GROUP BY has_restricted_ingredient ORDER BY has_restricted_ingredient""",
+        "risk_by_type": f"SELECT * FROM ({risk}) ORDER BY pct_restricted DESC, product_type",
+        "api_stats_by_type": f"""SELECT product_type, total_products, avg_restricted_ingredients, nb_restricted_products,
+              nb_cmr_products, pct_restricted, pct_cmr FROM ({risk}) ORDER BY pct_restricted DESC, product_type""",
+        "top_risk_brands": f"""SELECT brand_name, total_products, nb_restricted_products, nb_cmr_products, avg_price FROM (
+              SELECT min(brand_name) AS brand_name, {fold('min(brand_name)')} AS k, count(*)::BIGINT AS total_products,
+                sum(has_restricted_ingredient)::BIGINT AS nb_restricted_products, sum(has_cmr)::BIGINT AS nb_cmr_products,
+                round_even(avg(price_usd), 2) AS avg_price
+              FROM retail_products GROUP BY {fold('brand_name')} HAVING sum(has_restricted_ingredient) >= 1)
+            ORDER BY nb_restricted_products DESC, total_products DESC, k NULLS LAST LIMIT 10""",
+        "above_average_risk": """SELECT product_id, product_name, brand_name, product_type, restricted_ingredient_count, cmr_count
+            FROM retail_products WHERE restricted_ingredient_count > (SELECT avg(restricted_ingredient_count) FROM retail_products)
+            ORDER BY restricted_ingredient_count DESC, product_id LIMIT 30""",
+        "top_ingredients": """SELECT ingredient, count(*)::BIGINT AS rows FROM retail_rows WHERE ingredient IS NOT NULL
+            GROUP BY ingredient ORDER BY rows DESC, ingredient LIMIT 10""",
+        "most_restricted": f"""SELECT {risk_listing} FROM retail_products WHERE has_restricted_ingredient = 1
+            ORDER BY restricted_ingredient_count DESC, product_id LIMIT 50""",
+        "premium_cmr": f"""SELECT {risk_listing} FROM retail_products
+            WHERE has_cmr = 1 AND price_usd > 50 AND rating IS NOT NULL
+            ORDER BY cmr_count DESC, price_usd DESC, product_id""",
+        "skincare_cmr": """SELECT brand, product_name, product_type, price, rating, restricted_ingredient_count, cmr_count
+            FROM skincare_products WHERE has_cmr = 1 ORDER BY price DESC, brand, product_name""",
+        "named_products": "SELECT * FROM retail_products WHERE product_name IS NOT NULL ORDER BY product_id",
+        "named_skincare_products": """SELECT * FROM skincare_products WHERE product_name IS NOT NULL
+            ORDER BY brand, product_name""",
+    }
+    out = {name: with_products(body) for name, body in bodies.items()}
+    for name, args in {
+        "compare_by_type": ("product_type", "product_type", "skincare_products", "product_type"),
+        "compare_by_brand": ("brand_name", "brand_name", "skincare_products", "brand"),
+        "compare_by_category": ("product_type", "product_type",
+                                f"(SELECT * REPLACE ({folded_type} AS product_type) FROM skincare_products)",
+                                "product_type"),
+    }.items():
+        out[name] = with_products(compare(*args).replace("WITH_PRODUCTS", ""))
+    return out
+
+
+REPORT_SQL = _reference_sql()

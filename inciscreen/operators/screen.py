@@ -164,3 +164,64 @@ def rollup_skincare(flagged: DataFrame) -> DataFrame:
         .withColumnRenamed("name", "product_name")
     )
     return _with_flags(agg)
+
+
+# Reference SQL (DuckDB, over the raw tables) for both product tables, built
+# on the tokenised-catalog CTEs.
+PRODUCT_CTES = """
+retail_rolled AS (
+  SELECT product_id,
+    arg_min(product_name, k) FILTER (WHERE product_name IS NOT NULL) AS product_name,
+    arg_min(brand_name, k) FILTER (WHERE brand_name IS NOT NULL) AS brand_name,
+    arg_min(product_type, k) FILTER (WHERE product_type IS NOT NULL) AS product_type,
+    arg_min(price_usd, k) FILTER (WHERE price_usd IS NOT NULL) AS price_usd,
+    avg(rating) AS rating,
+    coalesce(sum(reviews), 0)::DOUBLE AS reviews,
+    arg_min(loves_count, k) FILTER (WHERE loves_count IS NOT NULL) AS loves_count,
+    sum(restricted_ingredient)::BIGINT AS restricted_ingredient_count,
+    sum(cmr)::BIGINT AS cmr_count,
+    arg_min(reviews, k) FILTER (WHERE reviews IS NOT NULL) AS reviews_per_product
+  FROM (SELECT *, struct_pack(a := src_order, b := position) AS k FROM retail_rows WHERE product_id IS NOT NULL)
+  GROUP BY product_id
+),
+retail_products AS (
+  SELECT product_id, product_name, brand_name, product_type, price_usd, rating, reviews, loves_count,
+    restricted_ingredient_count, cmr_count,
+    (restricted_ingredient_count > 0)::INTEGER AS has_restricted_ingredient,
+    (cmr_count > 0)::INTEGER AS has_cmr,
+    restricted_ingredient_count / nullif(max(restricted_ingredient_count) OVER (), 0) * 100 AS restricted_pct,
+    cmr_count / nullif(max(cmr_count) OVER (), 0) * 100 AS cmr_pct,
+    reviews_per_product
+  FROM retail_rolled
+),
+skincare_rolled AS (
+  SELECT brand, name AS product_name,
+    arg_min(product_type, k) FILTER (WHERE product_type IS NOT NULL) AS product_type,
+    arg_min(price, k) FILTER (WHERE price IS NOT NULL) AS price,
+    avg(rank) AS rating,
+    sum(restricted_ingredient)::BIGINT AS restricted_ingredient_count,
+    sum(cmr)::BIGINT AS cmr_count
+  FROM (SELECT *, struct_pack(a := src_order, b := position) AS k FROM skincare_rows
+        WHERE brand IS NOT NULL AND name IS NOT NULL)
+  GROUP BY brand, name
+),
+skincare_products AS (
+  SELECT brand, product_name, product_type, price, rating, restricted_ingredient_count, cmr_count,
+    (restricted_ingredient_count > 0)::INTEGER AS has_restricted_ingredient,
+    (cmr_count > 0)::INTEGER AS has_cmr,
+    restricted_ingredient_count / nullif(max(restricted_ingredient_count) OVER (), 0) * 100 AS restricted_pct,
+    cmr_count / nullif(max(cmr_count) OVER (), 0) * 100 AS cmr_pct
+  FROM skincare_rolled
+)"""
+
+
+def with_products(body: str) -> str:
+    """A full reference query: list, catalogs and product tables, then `body`."""
+    from .catalogs import CATALOG_CTES
+    from .substances import LIST_CLEAN_CTE
+
+    return f"WITH {LIST_CLEAN_CTE},{CATALOG_CTES},{PRODUCT_CTES}\n{body}"
+
+
+SCREEN_RETAIL_CATALOG_SQL = with_products("SELECT * FROM retail_products")
+SCREEN_SKINCARE_CATALOG_SQL = with_products("SELECT * FROM skincare_products")

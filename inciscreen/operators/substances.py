@@ -92,3 +92,55 @@ def substance_sets(list_clean: DataFrame) -> DataFrame:
     return list_clean.groupBy("ingredient").agg(
         F.max(F.col("cmr").isNotNull().cast("int")).alias("is_cmr")
     )
+
+
+# Reference SQL (DuckDB, over the raw `substance_list` table) for the cleaned
+# list and the substance sets, stated independently of the Spark code above.
+def _list_clean_cte() -> str:
+    from ..functions.sql_text import WS, collapse, nan_null, strip, title
+
+    names = collapse(
+        f"regexp_replace(regexp_replace({strip('glossary_names')}, '{WS}*/{WS}*', '; ', 'g'), "
+        f"'{WS}*;{WS}*', '; ', 'g')"
+    )
+    cmr = strip(collapse(
+        f"replace(replace(replace({nan_null('cmr')}, 'equael', 'equal'), '()', ''), '\\n', ' ')"
+    ))
+    scope = strip(collapse(f"replace({nan_null('product_scope')}, chr(10), ' ')"))
+    kept = (
+        f"list_filter(list_transform(string_split_regex({scope}, '\\(\\w\\)|;|\\n'), "
+        f"lambda p: {strip('p')}), lambda p: p <> '')"
+    )
+    types = f"list_transform({kept}, lambda p: {title('p')})"
+    return f"""
+list_src AS (
+  SELECT entry_no, {cmr} AS cmr,
+         coalesce({names}, {strip('chemical_name')}) AS names,
+         CASE WHEN {scope} IS NULL OR len({kept}) = 0 THEN [NULL::VARCHAR] ELSE {types} END AS types
+  FROM substance_list
+),
+list_names AS (
+  SELECT entry_no, cmr, types, upper({strip('n')}) AS ingredient, name_pos
+  FROM (SELECT *, unnest(string_split_regex(names, ';{WS}*')) AS n,
+               generate_subscripts(string_split_regex(names, ';{WS}*'), 1) AS name_pos
+        FROM list_src)
+),
+list_scoped AS (
+  SELECT entry_no, cmr, ingredient, name_pos, unnest(types) AS product_type,
+         generate_subscripts(types, 1) AS scope_pos
+  FROM list_names
+  WHERE ingredient IS NOT NULL AND ingredient <> 'MOVED OR DELETED'
+),
+list_clean AS (
+  SELECT ingredient, cmr, product_type FROM list_scoped
+  QUALIFY row_number() OVER (PARTITION BY ingredient, product_type ORDER BY entry_no, name_pos, scope_pos) = 1
+),
+substance_sets AS (
+  SELECT ingredient, max(CASE WHEN cmr IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS is_cmr
+  FROM list_clean GROUP BY ingredient
+)"""
+
+
+LIST_CLEAN_CTE = _list_clean_cte()
+CLEAN_SUBSTANCE_LIST_SQL = f"WITH {LIST_CLEAN_CTE}\nSELECT ingredient, cmr, product_type FROM list_clean"
+SUBSTANCE_SETS_SQL = f"WITH {LIST_CLEAN_CTE}\nSELECT ingredient, is_cmr FROM substance_sets"

@@ -1,6 +1,7 @@
 import math
 import unicodedata
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -57,15 +58,15 @@ def test_top_risk_brands(products, pdf):
         if r < 1:
             continue
         price = g.price_usd.dropna()
-        avg = round(float(price.sum() / len(price)), 2) if len(price) else None
+        exact = sum(Fraction(Decimal(repr(x))) for x in price) / len(price) if len(price) else None
+        avg = round(float(exact), 2) if exact is not None else None
         k = k if isinstance(k, str) else None
         exp.append((min(g.brand_name.dropna()) if g.brand_name.notna().any() else None, len(g), r, avg, k))
     exp.sort(key=lambda r: (-r[2], -r[1], r[4] is None, r[4] or ""))
     exp = exp[:10]
     assert list(got.brand_name) == [e[0] for e in exp]
     assert list(got.nb_restricted_products) == [e[2] for e in exp]
-    for a, e in zip(got.avg_price, exp):
-        assert math.isclose(a, e[3], abs_tol=0.0051)
+    assert list(got.avg_price) == [e[3] for e in exp]
 
 
 def test_listing_and_top_k_are_stable_across_partitionings(products):
