@@ -299,3 +299,97 @@ def approx_quantiles(df: DataFrame, by: str = "product_type", cols: Sequence[str
         by, "column", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     )
 
+
+
+# Reference SQL (DuckDB, over the raw tables) for the statistics, built on the
+# product-table CTEs; `rated` is the rated retail products.
+def _reference_sql() -> dict[str, str]:
+    from ..sources.schemas import RAW_TABLES
+    from .screen import with_products
+
+    rated = "(SELECT * FROM retail_products WHERE rating IS NOT NULL)"
+
+    def summary(col: str) -> str:
+        x = col
+        return f"""SELECT '{col}' AS "column", count({x})::BIGINT AS n, avg({x}) AS mean,
+              quantile_cont({x}, 0.5) AS median, stddev_samp({x}) AS std, min({x})::DOUBLE AS min,
+              max({x})::DOUBLE AS max, quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.75) AS q3,
+              quantile_cont({x}, 0.75) - quantile_cont({x}, 0.25) AS iqr,
+              CASE WHEN count({x}) >= 3 AND stddev_samp({x}) > 0 THEN skewness({x}) END AS skewness
+            FROM {rated} WHERE {x} IS NOT NULL"""
+
+    def by(grouping: str) -> str:
+        return f"""SELECT '{grouping}' AS grouping, {grouping}::VARCHAR AS value, count(*)::BIGINT AS n,
+              avg(rating) AS mean_rating, stddev_samp(rating) AS std_rating
+            FROM {rated} WHERE {grouping} IS NOT NULL GROUP BY {grouping}"""
+
+    def hist(series: str, source: str, bins: int) -> str:
+        return f"""SELECT '{series}' AS series, g.bin, g.lower, g.upper, coalesce(c.n, 0)::BIGINT AS count
+            FROM (SELECT range::INTEGER AS bin, lo + range::INTEGER * w AS lower, lo + (range::INTEGER + 1) * w AS upper
+                  FROM range({bins}), (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                                              CASE WHEN min(x) = max(x) THEN 1.0::DOUBLE / {bins}
+                                                   ELSE (max(x) - min(x)) / {bins} END AS w
+                                       FROM (SELECT {series}::DOUBLE AS x FROM {source} WHERE {series} IS NOT NULL))) g
+            LEFT JOIN (
+              SELECT greatest(least(CASE WHEN x < lo + k * w THEN k - 1 WHEN x >= lo + (k + 1) * w THEN k + 1
+                                         ELSE k END, {bins - 1}), 0) AS bin, count(*) AS n
+              FROM (SELECT x, lo, w, floor((x - lo) / w)::INTEGER AS k
+                    FROM (SELECT {series}::DOUBLE AS x FROM {source} WHERE {series} IS NOT NULL),
+                         (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                                 CASE WHEN min(x) = max(x) THEN 1.0::DOUBLE / {bins} ELSE (max(x) - min(x)) / {bins} END AS w
+                          FROM (SELECT {series}::DOUBLE AS x FROM {source} WHERE {series} IS NOT NULL)))
+              GROUP BY 1) c ON g.bin = c.bin"""
+
+    pairs = [(a, b) for i, a in enumerate(CORRELATION_COLUMNS) for b in CORRELATION_COLUMNS[i:]]
+    corr_parts = []
+    for a, b in pairs:
+        both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+        r = "1.0::DOUBLE" if a == b else f"corr({a}::DOUBLE, {b}::DOUBLE)"
+        value = (f"CASE WHEN count(*) >= 2 AND var_pop({a}::DOUBLE) > 0 AND var_pop({b}::DOUBLE) > 0 "
+                 f"THEN {r} END")
+        for x, y in sorted({(a, b), (b, a)}):
+            corr_parts.append(f"SELECT '{x}' AS column_a, '{y}' AS column_b, count(*)::BIGINT AS n, {value} AS corr "
+                              f"FROM {rated} WHERE {both}")
+    bands = " UNION ALL ".join(f"SELECT {b} AS band, '{lab}' AS label, {lo} AS lo, {hi} AS hi"
+                               for b, lab, lo, hi in PRICE_BANDS)
+    box_q = f"""SELECT g, count(*)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+                  quantile_cont(x, 0.75) AS q3, list(x) AS xs
+                FROM (SELECT product_type AS g, rating AS x FROM {rated} WHERE product_type IS NOT NULL
+                      UNION ALL SELECT NULL, rating FROM {rated})
+                GROUP BY g"""
+    profile = {}
+    for table, schema in RAW_TABLES.items():
+        if table not in ("substance_list", "retail_catalog", "skincare_catalog"):
+            continue
+        profile[table] = " UNION ALL ".join(
+            f"""SELECT '{table}' AS "table", '{f.name}' AS "column", '{f.dataType.simpleString()}' AS data_type,
+                  count(*)::BIGINT AS rows, (count(*) - count("{f.name}"))::BIGINT AS nulls,
+                  (count(*) - count("{f.name}")) * 100.0::DOUBLE / nullif(count(*), 0) AS null_pct FROM {table}"""
+            for f in schema.fields
+        )
+    return {
+        "distribution_summary": with_products(f"{summary('rating')} UNION ALL {summary('price_usd')}"),
+        "rating_by_group": with_products(" UNION ALL ".join(
+            by(g) for g in ("product_type", "has_restricted_ingredient", "has_cmr", "restricted_ingredient_count"))),
+        "linear_trend": with_products(f"""SELECT count(*)::BIGINT AS n,
+              CASE WHEN count(*) >= 2 AND var_pop(price_usd) > 0 THEN regr_slope(rating, price_usd) END AS slope,
+              CASE WHEN count(*) >= 2 AND var_pop(price_usd) > 0 THEN regr_intercept(rating, price_usd) END AS intercept,
+              CASE WHEN count(*) >= 2 AND var_pop(price_usd) > 0 AND var_pop(rating) > 0
+                   THEN corr(price_usd, rating) END AS r
+            FROM {rated} WHERE price_usd IS NOT NULL"""),
+        "rating_by_price_band": with_products(f"""SELECT b.band, b.label, count(p.rating)::BIGINT AS n,
+              avg(p.rating) AS mean_rating
+            FROM ({bands}) b LEFT JOIN {rated} p ON p.price_usd > b.lo AND p.price_usd <= b.hi
+            GROUP BY b.band, b.label ORDER BY b.band"""),
+        "histogram": with_products(f"{hist('rating', rated, 30)} UNION ALL {hist('price_usd', 'retail_rows', 50)}"),
+        "correlation_matrix": with_products(" UNION ALL ".join(corr_parts)),
+        "box_stats": with_products(f"""SELECT g AS product_type, n, q1, median, q3,
+              list_min(list_filter(xs, lambda v: v >= q1 - 1.5 * (q3 - q1))) AS lower_whisker,
+              list_max(list_filter(xs, lambda v: v <= q3 + 1.5 * (q3 - q1))) AS upper_whisker,
+              len(list_filter(xs, lambda v: v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)))::BIGINT AS outliers
+            FROM ({box_q})"""),
+        "profile_columns": profile["retail_catalog"],
+    }
+
+
+STATS_SQL = _reference_sql()
