@@ -120,3 +120,64 @@ def api_scan_report(responses: DataFrame) -> DataFrame:
             "first_fetch", "last_fetch",
         )
     )
+
+
+# Reference SQL (DuckDB, over the raw `api_responses` table) for the flattened
+# products and the per-scan report, stated independently of the Spark code.
+_API_CTES = """
+standing AS (
+  SELECT DISTINCT scan_id, page, fetched_at, response_id, status, body FROM api_responses
+  QUALIFY row_number() OVER (PARTITION BY scan_id, page ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+checked AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS doc FROM standing
+),
+classified AS (
+  SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS valid,
+         CASE WHEN json_type(doc, '$.products') = 'ARRAY' THEN json_extract(doc, '$.products[*]') END AS items
+  FROM checked
+),
+flagged AS (
+  SELECT *,
+    status = 'network_error' OR (status = 'ok' AND valid AND coalesce(len(items) = 0, true)) AS stops
+  FROM classified
+),
+stop_pages AS (
+  SELECT scan_id, min(CASE WHEN stops THEN page END) AS stop_page FROM flagged GROUP BY scan_id
+),
+product_rows AS (
+  SELECT f.scan_id, f.page, (generate_subscripts(f.items, 1) - 1)::INTEGER AS position, unnest(f.items) AS p
+  FROM flagged f JOIN stop_pages s USING (scan_id)
+  WHERE f.status = 'ok' AND f.valid AND (s.stop_page IS NULL OR f.page < s.stop_page) AND f.items IS NOT NULL
+),
+api_products AS (
+  SELECT scan_id, page, position,
+    CASE WHEN json_exists(p, '$.product_name') THEN p ->> 'product_name' ELSE '' END AS product_name,
+    CASE WHEN json_exists(p, '$.brands') THEN p ->> 'brands' ELSE '' END AS brand,
+    CASE WHEN json_exists(p, '$.ingredients_text') THEN p ->> 'ingredients_text' ELSE '' END AS ingredients_text,
+    CASE WHEN json_exists(p, '$.categories') THEN p ->> 'categories' ELSE '' END AS categories,
+    CASE WHEN json_exists(p, '$.countries') THEN p ->> 'countries' ELSE '' END AS country,
+    CASE WHEN json_exists(p, '$.code') THEN p ->> 'code' ELSE '' END AS barcode,
+    'product_search_api' AS source
+  FROM product_rows
+)"""
+
+API_PRODUCTS_SQL = f"WITH {_API_CTES}\nSELECT * FROM api_products"
+API_SCAN_REPORT_SQL = f"""WITH {_API_CTES},
+landed AS (
+  SELECT scan_id, min(search_term) AS search_term, count(DISTINCT page)::BIGINT AS pages,
+         min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+  FROM api_responses GROUP BY scan_id
+),
+per_page AS (
+  SELECT f.scan_id,
+    count(*) FILTER (WHERE f.status = 'ok' AND f.valid)::BIGINT AS ok_pages,
+    count(*) FILTER (WHERE (s.stop_page IS NULL OR f.page < s.stop_page)
+                     AND (f.status IN ('timeout', 'http_error') OR NOT f.valid))::BIGINT AS skipped_pages,
+    min(s.stop_page)::INTEGER AS stop_page
+  FROM flagged f JOIN stop_pages s USING (scan_id) GROUP BY f.scan_id
+)
+SELECT l.scan_id, l.search_term, l.pages, p.ok_pages, p.skipped_pages, p.stop_page,
+       coalesce(c.products, 0)::BIGINT AS products, l.first_fetch, l.last_fetch
+FROM landed l LEFT JOIN per_page p USING (scan_id)
+LEFT JOIN (SELECT scan_id, count(*) AS products FROM api_products GROUP BY scan_id) c USING (scan_id)"""
