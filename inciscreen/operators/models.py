@@ -46,11 +46,17 @@ def linear_estimator(kind: str, n_train: int, label_std_pop: float, alpha: float
     raise ValueError(kind)
 
 
+# Candidate thresholds per feature for the tree learners. MLlib bins each
+# feature; finer bins bring its split search close to testing every
+# distinct value.
+TREE_BINS = 128
+
+
 def forest_estimator(seed: int = 42, trees: int = 100, depth: int = 10) -> RandomForestRegressor:
     """Bootstrap forest, every feature considered at each split."""
     return RandomForestRegressor(featuresCol="features_raw", labelCol="rating", predictionCol="prediction",
                                  numTrees=trees, maxDepth=depth, featureSubsetStrategy="all",
-                                 bootstrap=True, subsamplingRate=1.0, seed=seed)
+                                 bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=TREE_BINS)
 
 
 def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42, rounds: int = 100, depth: int = 5,
@@ -68,7 +74,7 @@ def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42, rounds: int
     te = test.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean))
     for m in range(rounds):
         tree = DecisionTreeRegressor(featuresCol="features_raw", labelCol="_r", predictionCol="_t",
-                                     maxDepth=depth, seed=seed + m)
+                                     maxDepth=depth, seed=seed + m, maxBins=TREE_BINS)
         model = tree.fit(tr.withColumn("_r", F.col("rating") - F.col("_f")))
         tr = model.transform(tr).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
         te = model.transform(te).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
