@@ -126,3 +126,20 @@ def test_dashboard_export_round_trip(spark, sf001):
     sinks.write_csv(products, os.path.join(out, "csv"))
     again = sinks.read_csv_back(spark, os.path.join(out, "csv"), products.schema)
     assert sorted(again.collect()) == sorted(products.collect())
+
+
+def test_catalog_csv_reader(spark):
+    from inciscreen.sources.schemas import SKINCARE_CATALOG
+    from inciscreen.sources.tables import read_catalog_csv
+
+    # A made-up export: byte-order mark, doubled quotes, an embedded newline and N/A.
+    text = ('﻿Label,Brand,Name,Price,Rank,Ingredients\n'
+            'Cleanser,"Say ""Hi"" Co",Gel,12,4.5,"Water,\nGlycerin"\n'
+            'Toner,N/A,Mist,N/A,0.0,Water\n')
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    rows = read_catalog_csv(spark, folder, SKINCARE_CATALOG).orderBy("src_order").collect()
+    assert [(r.Brand, r.Price, r.Rank, r.Ingredients) for r in rows] == [
+        ('Say "Hi" Co', 12, 4.5, "Water,\nGlycerin"), (None, None, 0.0, "Water")]
+    assert rows[0].Label == "Cleanser" and rows[0].src_order < rows[1].src_order
