@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One white-space character, in Java regex syntax; use inside (?U) patterns.
+# One white-space character as Python's str.isspace sees it: Java's Unicode
+# \s plus the separators 0x1C-0x1F. Use it inside (?U) patterns.
 WS = r"[\s\x{1c}-\x{1f}]"
 
 # A quoted Python string literal, either quote, with backslash escapes. The
@@ -68,7 +69,9 @@ def parse_list_literal(col: Column | str) -> Column:
     """
     c = _c(col)
     # \xNN is not JSON; rewrite it as \u00NN unless its backslash is escaped.
-    fixed = F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    fixed = F.when(
+        c.contains("\\x"), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    ).otherwise(c)
     fixed = F.regexp_replace(fixed, rf"(?U),{WS}*\]{WS}*$", "]")
     # Replace each string by a stand-in, drop white space and "item," pairs:
     # a list of strings leaves exactly "[]" or "[item]".
@@ -86,9 +89,11 @@ def normalize_inci(col: Column | str) -> Column:
     """Retail token normaliser: upper-case, drop each shortest `(...)`, keep only
     A-Z and white space, collapse white space and strip. Empty results stay."""
     c = F.upper(_c(col))
-    c = F.regexp_replace(c, r"(?d)\(.*?\)", "")
+    # The shortest "(...)" on one line, as Python's non-greedy "\(.*?\)".
+    c = F.regexp_replace(c, r"\([^)\n]*+\)", "")
     c = F.regexp_replace(c, rf"(?U)[^A-Z\s\x{{1c}}-\x{{1f}}]", "")
-    return strip_ws(collapse_ws(c))
+    # After collapsing, the only white space left is single plain spaces.
+    return F.trim(collapse_ws(c))
 
 
 def fold_key(col: Column | str) -> Column:
