@@ -1,25 +1,29 @@
 """Keep the flattened product table current while search responses land.
 
 Responses are read as a stream. Each micro-batch is first appended to a
-landed store (one folder per batch, overwritten if the batch is replayed),
-then the products of the scans it touches are recomputed from everything
-landed for those scans, since a late page can move a scan's stop page or
-replace a page's standing response. The product table is written as a new
-version per batch: the previous version without the touched scans, plus
-their recomputed rows.
+landed store (one folder per batch, overwritten if the batch is replayed).
+Scans are spread over a fixed number of buckets by a hash of scan_id; the
+products of every bucket the batch touches are recomputed from everything
+landed for that bucket, since a late page can move a scan's stop page or
+replace a page's standing response. The recomputed buckets are written as a
+new version of just those buckets, and a small manifest records which
+buckets each version holds; the current table is, per bucket, its latest
+version. The landed store is partitioned by bucket too, so a batch reads and
+writes in proportion to the buckets it touches, not to the whole table, and a
+bucket whose scans no longer give products is still replaced (its new version
+is empty).
 
 Restarts: the stream's checkpoint records which batches were committed; a
 batch that was running when the job stopped is replayed with the same id and
-the same rows, and because both of its writes replace their folder and read
-only earlier versions, the replay leaves the same state as an uninterrupted
-run.
+the same rows, and because each of its writes replaces its own folder, the
+replay leaves the same state as an uninterrupted run.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.screen import broadcast_if_small
@@ -28,41 +32,54 @@ from ..sources.schemas import API_RESPONSES
 
 LANDED = "landed"
 PRODUCTS = "products"
+MANIFEST = "manifest"
 CHECKPOINT = "_checkpoint"
+# Buckets of scans; a micro-batch rewrites only the buckets it touches.
+BUCKETS = 256
 
 
-def _versions(spark: SparkSession, products_dir: str) -> DataFrame | None:
+def _bucket(col: str = "scan_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(products_dir)
+        return spark.read.parquet(path)
     except Exception:
         return None
 
 
-def current_products(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The latest product table version (below `before` if given)."""
-    versions = _versions(spark, os.path.join(state_dir, PRODUCTS))
-    if versions is None:
+def current_products(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The current product table: for each bucket, its latest version."""
+    manifest = _read(spark, os.path.join(state_dir, MANIFEST))
+    products = _read(spark, os.path.join(state_dir, PRODUCTS))
+    if manifest is None:
         return None
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
+    latest = manifest.groupBy("bucket").agg(F.max("version").alias("version"))
+    if products is None:
         return None
-    return versions.filter(F.col("version") == latest).select(*api.PRODUCT_COLUMNS)
+    return products.join(broadcast_if_small(latest), ["bucket", "version"], "left_semi").select(
+        *api.PRODUCT_COLUMNS
+    )
 
 
 def _upsert(state_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(state_dir, LANDED, f"batch_id={batch_id}"))
-        scans = batch.select("scan_id").distinct()
-        landed = spark.read.schema(API_RESPONSES).parquet(os.path.join(state_dir, LANDED))
-        touched = broadcast_if_small(scans)
-        fresh = api.api_products(landed.join(touched, "scan_id", "left_semi"))
-        previous = current_products(spark, state_dir, before=batch_id)
-        if previous is not None:
-            fresh = fresh.unionByName(previous.join(touched, "scan_id", "left_anti"))
-        fresh.write.mode("overwrite").parquet(os.path.join(state_dir, PRODUCTS, f"version={batch_id}"))
+        landed_dir = os.path.join(state_dir, LANDED)
+        batch.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(landed_dir, f"batch_id={batch_id}")
+        )
+        # At most BUCKETS small integers: the folders this batch must rewrite.
+        touched = sorted(r.bucket for r in batch.select(_bucket().alias("bucket")).distinct().collect())
+        landed = spark.read.parquet(landed_dir).filter(F.col("bucket").isin(touched))
+        fresh = api.api_products(landed.select(*API_RESPONSES.fieldNames())).withColumn("bucket", _bucket())
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(
+            os.path.join(state_dir, PRODUCTS, f"version={batch_id}")
+        )
+        spark.createDataFrame([(b,) for b in touched], "bucket int").write.mode("overwrite").parquet(
+            os.path.join(state_dir, MANIFEST, f"version={batch_id}")
+        )
 
     return apply
 
