@@ -16,6 +16,7 @@ from ..settings import output_root, run_stamp
 from ..sources import api, glossary, sinks
 from ..sources.tables import read_table
 from ..streaming import api_stream
+from .screening import screen_and_publish
 
 log = logging.getLogger(__name__)
 
@@ -96,10 +97,11 @@ def read_products_table(spark: SparkSession, data_dir: str, table: str = "retail
         props = dict(properties or {})
         df = spark.read.jdbc(url, name, properties=props)
     else:
-        from .screening import screen_and_publish
-
-        screen_and_publish(spark, data_dir)
-        df = spark.read.parquet(output_root(spark, "published", name))
+        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        root = output_root(spark, "read_products_table", tag)
+        published = {c: os.path.join(root, "published", f"{c}_products") for c in ("retail", "skincare")}
+        screen_and_publish(spark, data_dir, out_dir=os.path.join(root, "run"), published=published)
+        df = spark.read.parquet(published[table])
     return df.orderBy(*[F.col(k).asc() for k in key])
 
 
