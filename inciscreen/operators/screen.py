@@ -116,50 +116,72 @@ def rollup_retail(flagged: DataFrame) -> DataFrame:
     (reviews x tokens, 0 if all null) and `reviews_per_product` the first
     non-null value; counts are occurrences.
 
-    The token-scale part has only numeric buffers, so it is a hash aggregate
-    with map-side combine. The "first" columns are the same on every row of
-    a listing, so they are taken from each listing's first row (position 0)
-    only: the text-valued aggregate sees one row per listing, not per token.
-    Both sides come out partitioned by product_id and join without another
-    exchange.
+    Every listing attribute is the same on all rows of the listing, so the
+    token rows are first folded into one row per listing by a hash aggregate
+    keyed by the listing and its attributes, with only numeric buffers (the
+    rows of a listing sit together in one partition, so this combines before
+    any shuffle). Only listing rows reach the product aggregate, whose
+    "first" values keep text buffers.
     """
-    rows = flagged.filter(F.col("product_id").isNotNull())
-    measures = rows.groupBy("product_id").agg(
-        F.avg("rating").alias("rating"),
-        F.coalesce(F.sum("reviews"), F.lit(0.0)).alias("reviews"),
-        *_risk_counts(),
-    )
-    order = F.col("src_order")
-    firsts = (
-        rows.filter(F.col("position") == 0)
-        .groupBy("product_id")
+    listings = (
+        flagged.filter(F.col("product_id").isNotNull())
+        .groupBy(
+            "product_id", "src_order", "product_name", "brand_name", "product_type", "price_usd",
+            "loves_count", "reviews", "rating",
+        )
         .agg(
-            _first_non_null("product_name", order),
-            _first_non_null("brand_name", order),
-            _first_non_null("product_type", order),
-            _first_non_null("price_usd", order),
-            _first_non_null("loves_count", order),
-            F.min_by(F.col("reviews"), F.when(F.col("reviews").isNotNull(), order)).alias(
-                "reviews_per_product"
-            ),
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("restricted_ingredient").alias("_r"),
+            F.sum("cmr").alias("_c"),
         )
     )
-    return _with_flags(measures.join(firsts, "product_id"))
+    order = F.col("src_order")
+    rated_rows = F.when(F.col("rating").isNotNull(), F.col("_n"))
+    agg = listings.groupBy("product_id").agg(
+        _first_non_null("product_name", order),
+        _first_non_null("brand_name", order),
+        _first_non_null("product_type", order),
+        _first_non_null("price_usd", order),
+        F.try_divide(F.sum(F.col("rating") * F.col("_n")), F.sum(rated_rows)).alias("rating"),
+        F.coalesce(F.sum(F.col("reviews") * F.col("_n")), F.lit(0.0)).alias("reviews"),
+        _first_non_null("loves_count", order),
+        F.sum("_r").cast("long").alias("restricted_ingredient_count"),
+        F.sum("_c").cast("long").alias("cmr_count"),
+        F.min_by(F.col("reviews"), F.when(F.col("reviews").isNotNull(), order)).alias("reviews_per_product"),
+    )
+    return _with_flags(agg)
 
 
 def rollup_skincare(flagged: DataFrame) -> DataFrame:
     """One row per (brand, name), compared exactly; listings sharing both
     merge and their counts add. Type and price take the first non-null value,
-    rating is the mean rank over rows (0.0 is a value)."""
-    order = F.struct("src_order", "position")
-    agg = (
+    rating is the mean rank over rows (0.0 is a value).
+
+    Type and price are the same on every row of a listing, so the token rows
+    are first folded into one row per listing by a hash aggregate keyed by the
+    listing and those attributes (the rows of a listing sit together in one
+    partition, so this combines before any shuffle); only listing rows reach
+    the aggregate that picks the first values.
+    """
+    listings = (
         flagged.filter(F.col("brand").isNotNull() & F.col("name").isNotNull())
-        .groupBy("brand", "name")
+        .groupBy("brand", "name", "src_order", "product_type", "price")
+        .agg(
+            F.sum("restricted_ingredient").alias("_r"),
+            F.sum("cmr").alias("_c"),
+            F.sum("rank").alias("_rank_sum"),
+            F.count("rank").alias("_rank_n"),
+        )
+    )
+    order = F.col("src_order")
+    agg = (
+        listings.groupBy("brand", "name")
         .agg(
             _first_non_null("product_type", order),
             _first_non_null("price", order),
-            F.avg("rank").alias("rating"),
-            *_risk_counts(),
+            F.try_divide(F.sum("_rank_sum"), F.sum("_rank_n")).alias("rating"),
+            F.sum("_r").cast("long").alias("restricted_ingredient_count"),
+            F.sum("_c").cast("long").alias("cmr_count"),
         )
         .withColumnRenamed("name", "product_name")
     )
