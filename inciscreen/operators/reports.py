@@ -402,8 +402,6 @@ def _reference_sql() -> dict[str, str]:
             {pct('sum(has_restricted_ingredient)', 'count(*)')} AS pct, {avg} AS avg
           FROM {table} WHERE {key} IS NOT NULL GROUP BY {fold(key)}"""
 
-    facial = ", ".join(f"'{fold(repr(t))}'".replace("'", "") for t in ())
-    del facial
     folded_type = (
         "CASE WHEN " + fold("product_type") + " IN ("
         + ", ".join("'" + t.lower() + "'" for t in FACIAL_TYPES)
@@ -411,8 +409,7 @@ def _reference_sql() -> dict[str, str]:
     )
 
     def compare(label: str, rkey: str, skey_table: str, skey: str) -> str:
-        return f"""WITH_PRODUCTS
-        SELECT r.label AS {label}, r.total AS total_retail, r.pct AS pct_restricted_retail, r.avg AS price_avg_retail,
+        return f"""SELECT r.label AS {label}, r.total AS total_retail, r.pct AS pct_restricted_retail, r.avg AS price_avg_retail,
                s.total AS total_skincare, s.pct AS pct_restricted_skincare, s.avg AS price_avg_skincare
         FROM ({side('retail_products', rkey, 'price_usd', False)}) r
         JOIN ({side(skey_table, skey, 'price', True)}) s ON r.k = s.k
@@ -466,7 +463,7 @@ def _reference_sql() -> dict[str, str]:
                                 f"(SELECT * REPLACE ({folded_type} AS product_type) FROM skincare_products)",
                                 "product_type"),
     }.items():
-        out[name] = with_products(compare(*args).replace("WITH_PRODUCTS", ""))
+        out[name] = with_products(compare(*args))
     return out
 
 
