@@ -40,3 +40,27 @@ def title(expr: str) -> str:
 def fold(expr: str) -> str:
     """Case- and accent-insensitive key."""
     return f"strip_accents(lower({expr}))"
+
+
+def mean_half_even_binary(total: str, n: str) -> str:
+    """Mean `total` / `n` (total an exact DECIMAL(28,10) sum), taken to the
+    nearest double and rounded to 2 decimals half to even on that binary
+    value, in exact integer arithmetic.
+
+    Only an exact tie x.xx5 needs the binary value: the mean is then q / 200
+    for an odd q, and whether the nearest double lies below or above it
+    follows from the remainder of q * 2^(52 - e) / 200, e being its binary
+    exponent.
+    """
+    si = f"(({total}) * 10000000000)::HUGEINT"
+    den = f"(({n})::HUGEINT * 10000000000)"
+    q = f"(({si} * 200) // {den})"
+    tie = f"(({si} * 200) % {den} = 0 AND {q} % 2 = 1)"
+    e = f"floor(log2({q}::DOUBLE / 200))::INTEGER"
+    r = f"(({q} * (1::HUGEINT << (52 - {e}))) % 200)"
+    lower = f"(({q} - 1) // 2)"
+    upper = f"(({q} + 1) // 2)"
+    exact_even = f"CASE WHEN {lower} % 2 = 0 THEN {lower} ELSE {upper} END"
+    tie_value = f"(CASE WHEN {r} = 0 THEN {exact_even} WHEN 2 * {r} < 200 THEN {lower} ELSE {upper} END)::DOUBLE / 100"
+    plain = f"round(({total})::DECIMAL(38,10) / ({n}), 2)::DOUBLE"
+    return f"(CASE WHEN ({n}) = 0 THEN NULL WHEN {tie} THEN {tie_value} ELSE {plain} END)"

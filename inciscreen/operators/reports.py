@@ -373,7 +373,7 @@ def named_products(products: DataFrame, order_by: Sequence[str] = ("product_id",
 # product-table CTEs. Case- and accent-insensitive keys are
 # strip_accents(lower(x)); exact rounding is done in integers.
 def _reference_sql() -> dict[str, str]:
-    from ..functions.sql_text import fold
+    from ..functions.sql_text import fold, mean_half_even_binary
     from .screen import with_products
 
     def pct(num: str, den: str) -> str:
@@ -397,7 +397,7 @@ def _reference_sql() -> dict[str, str]:
 
     def side(table: str, key: str, price: str, integer_price: bool) -> str:
         avg = (mean2(f"sum({price})", f"count({price})") if integer_price
-               else f"round_even((sum({price}::DECIMAL(28,10)) / count({price}))::DOUBLE, 2)")
+               else mean_half_even_binary(f"sum({price}::DECIMAL(28,10))", f"count({price})"))
         return f"""SELECT {fold(key)} AS k, min({key}) AS label, count(*)::BIGINT AS total,
             {pct('sum(has_restricted_ingredient)', 'count(*)')} AS pct, {avg} AS avg
           FROM {table} WHERE {key} IS NOT NULL GROUP BY {fold(key)}"""
@@ -436,7 +436,7 @@ def _reference_sql() -> dict[str, str]:
         "top_risk_brands": f"""SELECT brand_name, total_products, nb_restricted_products, nb_cmr_products, avg_price FROM (
               SELECT min(brand_name) AS brand_name, {fold('min(brand_name)')} AS k, count(*)::BIGINT AS total_products,
                 sum(has_restricted_ingredient)::BIGINT AS nb_restricted_products, sum(has_cmr)::BIGINT AS nb_cmr_products,
-                round_even(avg(price_usd), 2) AS avg_price
+                {mean_half_even_binary("sum(price_usd::DECIMAL(28,10))", "count(price_usd)")} AS avg_price
               FROM retail_products GROUP BY {fold('brand_name')} HAVING sum(has_restricted_ingredient) >= 1)
             ORDER BY nb_restricted_products DESC, total_products DESC, k NULLS LAST LIMIT 10""",
         "above_average_risk": """SELECT product_id, product_name, brand_name, product_type, restricted_ingredient_count, cmr_count
