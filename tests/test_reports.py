@@ -158,3 +158,17 @@ def test_compare_by_brand_joins_spellings(spark):
     assert row.pct_restricted_retail == 50.0 and row.price_avg_retail == 86.62 and row.price_avg_skincare == 10.5
     cat = reports.compare_by_category(retail, skin).collect()
     assert [(r.product_type, r.total_skincare) for r in cat] == [("Skincare", 2)]
+
+
+def test_approx_quantiles_are_values_near_the_exact_rank(products, pdf):
+    got = stats.approx_quantiles(products).toPandas()
+    for row in got.itertuples(index=False):
+        vals = np.sort(pdf[pdf.product_type == row.product_type][row.column].dropna().to_numpy())
+        assert row.n == len(vals)
+        for q, v in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert v in vals
+            target = math.ceil(q * len(vals))
+            lo = np.searchsorted(vals, v, side="left") + 1
+            hi = np.searchsorted(vals, v, side="right")
+            assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+        assert row.q1 <= row.median <= row.q3
