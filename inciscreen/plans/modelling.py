@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from .screening import rated_retail_products
 
 TOP_BRANDS = 50
 FOLDS = 10
+# Independent model fits submitted at once (each is itself a distributed job).
+FIT_PARALLELISM = 4
 
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -129,10 +132,13 @@ def train_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     feature derivation, training scaler, feature order and coefficients."""
     out_dir = out_dir or _model_dir(spark, data_dir)
     data = RatingData(spark, data_dir)
-    preds = None
-    for kind in models.MODELS:
-        p = predictions(data, kind).withColumn("model", F.lit(kind))
-        preds = p if preds is None else preds.unionByName(p)
+    # The five fits are independent; they run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        fitted = list(pool.map(lambda kind: predictions(data, kind).withColumn("model", F.lit(kind)),
+                               models.MODELS))
+    preds = fitted[0]
+    for p in fitted[1:]:
+        preds = preds.unionByName(p)
     n_train = data.train.count()
     train_rows = spark.createDataFrame([(m, n_train) for m in models.MODELS], "model string, train_rows bigint")
     metrics = models.regression_metrics(preds, train_rows).select(
@@ -218,10 +224,13 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_errors(rows: DataFrame, kind: str, setting: str, k: int) -> list[tuple]:
+    """RMSE of each fold's held-out rows for a model fitted on the others.
+    The k fits are independent, so they are submitted from a small thread
+    pool and run as concurrent Spark jobs."""
     folded = materialize(models.fold_column(rows, k))
-    out = []
     raw = feat.assembler(False)
-    for fold in range(k):
+
+    def one(fold: int) -> tuple:
         train = folded.filter(F.col("fold") != fold)
         held = folded.filter(F.col("fold") == fold)
         if kind == "linear":
@@ -230,9 +239,10 @@ def _fold_errors(rows: DataFrame, kind: str, setting: str, k: int) -> list[tuple
             forest = models.forest_estimator().fit(raw.transform(train))
             pred = forest.transform(raw.transform(held))
         err = F.col("rating") - F.col("prediction")
-        rmse = pred.agg(F.sqrt(F.avg(err * err))).first()[0]
-        out.append((setting, fold, float(rmse)))
-    return out
+        return (setting, fold, float(pred.agg(F.sqrt(F.avg(err * err))).first()[0]))
+
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        return list(pool.map(one, range(k)))
 
 
 def cross_validate_rating(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:
