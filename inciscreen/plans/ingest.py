@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..settings import output_root, run_stamp
 from ..sources import api, glossary, sinks
 from ..sources.tables import read_table
@@ -110,7 +111,7 @@ def api_products_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     product table. Progress is kept under `state_dir`, so a rerun resumes
     instead of repeating rows."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    state_dir = state_dir or output_root(spark, "api_products_stream", tag)
+    state_dir = state_dir or output_root(spark, "api_products_stream", __version__, tag)
     source = os.path.join(data_dir, "api_responses*.parquet")
     api_stream.run_api_products_stream(spark, source, state_dir)
     current = api_stream.current_products(spark, state_dir)

@@ -17,6 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import __version__
 from ..operators import features as feat
 from ..operators import models
 from ..settings import materialize, output_root
@@ -32,7 +33,7 @@ FIT_PARALLELISM = 4
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return output_root(spark, "train_rating_models", tag)
+    return output_root(spark, "train_rating_models", __version__, tag)
 
 
 class RatingData:
