@@ -75,3 +75,21 @@ def test_t_distribution_tail():
     assert math.isclose(t_two_sided_p(2.0, 10), 0.07338803477074705, rel_tol=1e-9)
     assert math.isclose(t_two_sided_p(0.0, 5), 1.0)
     assert math.isclose(t_two_sided_p(-2.10092204024096, 18), 0.05, rel_tol=1e-6)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet="abcXYZ éÉüÜ-'&(),.;0123\t\xa0", max_size=20))
+def test_title_strip_collapse_match_python(spark, s):
+    row = spark.createDataFrame([(s,)], "v string").select(
+        title_case(F.col("v")).alias("t"), strip_ws(F.col("v")).alias("s"), collapse_ws(F.col("v")).alias("c")
+    ).first()
+    assert row.t == s.title()
+    assert row.s == s.strip()
+    assert row.c == re.sub(r"\s+", " ", s)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet="aZé (x)()\n\t\xa0,.-12", max_size=24))
+def test_inci_normaliser_property(spark, s):
+    expected = re.sub(r"\s+", " ", re.sub(r"[^A-Z\s]", "", re.sub(r"\(.*?\)", "", s.upper()))).strip()
+    assert _one(spark, normalize_inci, s) == expected
