@@ -72,3 +72,13 @@ def test_ingest_report_and_snapshots(spark, sf0001):
         assert (row.rows > 0) == (row.status == "ok")
         written = os.path.isdir(os.path.join(output_root(spark, "snapshots"), stamp, name).replace("file:", ""))
         assert written == (row.rows > 0)
+
+
+def test_report_files_hold_each_result(spark, sf0001):
+    counts = {r.query: r.rows for r in reporting.run_report_queries(spark, sf0001).collect()}
+    assert list(counts) == list(reporting.REPORT_QUERIES)
+    root = output_root(spark, "run_report_queries")
+    expected = reporting.top_risk_brands(spark, sf0001)
+    back = sinks.read_csv_back(spark, os.path.join(root, "top_risk_brands"), expected.schema)
+    assert back.collect() == expected.collect()
+    assert counts["top_risk_brands"] == expected.count()
