@@ -76,3 +76,16 @@ def test_retail_products(spark, data_dir, expected):
 def test_skincare_products(spark, data_dir, expected):
     got = [r.asDict() for r in screening.skincare_products(spark, data_dir).collect()]
     _compare(got, expected["skin"], ("brand", "product_name"))
+
+
+def test_invariants(spark, sf0001):
+    from inciscreen.operators import catalogs, screen
+    from inciscreen.sources.tables import read_table
+
+    rows = catalogs.explode_retail_ingredients(read_table(spark, sf0001, "retail_catalog"))
+    flagged = screen.flag_ingredients(rows, screening.substance_set(spark, sf0001))
+    assert flagged.count() == rows.count()
+    products = screening.retail_products(spark, sf0001)
+    assert products.filter("cmr_count > restricted_ingredient_count").count() == 0
+    again = screen.retail_product_table(screen.rollup_retail(flagged.repartition(5)))
+    _compare([r.asDict() for r in again.collect()], [r.asDict() for r in products.collect()], ("product_id",))
