@@ -142,3 +142,49 @@ def fit_population_scaler(train: DataFrame, cols: Sequence[str] = FEATURE_COLS)
 def assembler(scaled: bool) -> VectorAssembler:
     cols = [f"z_{c}" for c in FEATURES] if scaled else list(FEATURE_COLS)
     return VectorAssembler(inputCols=cols, outputCol="features_z" if scaled else "features_raw")
+
+
+# Reference SQL (DuckDB, over the raw tables) for the brand list, the label
+# codes and the feature table, built on the product-table CTEs.
+def _reference_sql() -> dict[str, str]:
+    from .screen import with_products
+
+    ctes = """rated AS (SELECT * FROM retail_products WHERE rating IS NOT NULL),
+top AS (
+  SELECT brand_name, count(*)::BIGINT AS products FROM rated WHERE brand_name IS NOT NULL
+  GROUP BY brand_name ORDER BY products DESC, brand_name LIMIT 50
+),
+codes AS (
+  SELECT 'product_type' AS encoder, product_type AS label,
+         (row_number() OVER (ORDER BY product_type) - 1)::INTEGER AS code
+  FROM (SELECT DISTINCT product_type FROM rated WHERE product_type IS NOT NULL)
+  UNION ALL
+  SELECT 'brand', label, (row_number() OVER (ORDER BY label) - 1)::INTEGER
+  FROM (SELECT brand_name AS label FROM top UNION SELECT 'Other')
+)"""
+
+    def q(body: str) -> str:
+        return with_products(body, ctes)
+
+    features = """SELECT r.product_id, r.price_usd::DOUBLE AS price_usd, ln(1 + r.price_usd) AS log_price,
+        r.price_usd / (r.restricted_ingredient_count + 1) AS price_per_restricted,
+        r.restricted_ingredient_count::DOUBLE AS restricted_ingredient_count, r.cmr_count::DOUBLE AS cmr_count,
+        r.has_restricted_ingredient::DOUBLE AS has_restricted_ingredient, r.has_cmr::DOUBLE AS has_cmr,
+        r.restricted_ingredient_count / (r.restricted_ingredient_count + 10) AS risk_density,
+        r.cmr_count / (r.restricted_ingredient_count + 1) AS cmr_ratio,
+        t.code::DOUBLE AS product_type_encoded, b.code::DOUBLE AS brand_encoded,
+        r.price_usd * r.restricted_ingredient_count AS price_x_restricted,
+        r.price_usd * t.code AS price_x_type, r.rating::DOUBLE AS rating
+      FROM rated r
+      JOIN (SELECT label, code FROM codes WHERE encoder = 'product_type') t ON r.product_type = t.label
+      JOIN (SELECT label, code FROM codes WHERE encoder = 'brand') b
+        ON b.label = CASE WHEN r.brand_name IN (SELECT brand_name FROM top) THEN r.brand_name ELSE 'Other' END"""
+    return {
+        "top_brands": q("SELECT brand_name, products, (row_number() OVER (ORDER BY products DESC, brand_name))"
+                        "::INTEGER AS rank FROM top"),
+        "label_codes": q("SELECT encoder, label, code FROM codes"),
+        "rating_features": q(features),
+    }
+
+
+FEATURES_SQL = _reference_sql()

@@ -237,12 +237,14 @@ skincare_products AS (
 )"""
 
 
-def with_products(body: str) -> str:
-    """A full reference query: list, catalogs and product tables, then `body`."""
+def with_products(body: str, extra_ctes: str = "") -> str:
+    """A full reference query: list, catalogs and product tables (and any
+    `extra_ctes` built on them), then `body`."""
     from .catalogs import CATALOG_CTES
     from .substances import LIST_CLEAN_CTE
 
-    return f"WITH {LIST_CLEAN_CTE},{CATALOG_CTES},{PRODUCT_CTES}\n{body}"
+    more = f",\n{extra_ctes}" if extra_ctes else ""
+    return f"WITH {LIST_CLEAN_CTE},{CATALOG_CTES},{PRODUCT_CTES}{more}\n{body}"
 
 
 SCREEN_RETAIL_CATALOG_SQL = with_products("SELECT * FROM retail_products")
