@@ -72,13 +72,12 @@ def parse_list_literal(col: Column | str) -> Column:
     fixed = F.when(
         c.contains("\\x"), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     ).otherwise(c)
-    fixed = F.regexp_replace(fixed, rf"(?U),{WS}*\]{WS}*$", "]")
     # Replace each string by a stand-in, drop white space and "item," pairs:
     # a list of strings leaves exactly "[]" or "[item]".
     skeleton = F.regexp_replace(F.regexp_replace(fixed, _QUOTED, _ITEM), rf"(?U){WS}+", "")
     skeleton = F.replace(skeleton, F.lit(_ITEM + ","), F.lit(""))
     parsed = F.from_json(
-        fixed,
+        F.regexp_replace(fixed, rf"(?U),{WS}*\]{WS}*$", "]"),
         "array<string>",
         {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"},
     )

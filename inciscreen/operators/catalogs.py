@@ -17,7 +17,7 @@ from ..functions.text import normalize_inci, parse_list_literal, strip_ws, title
 KEEP_CATEGORIES = (
     "Fragrance", "Bath & Body", "Hair", "Makeup", "Skincare", "Men", "Mini Size", "Gifts",
 )
-# Secondary categories that are not cosmetics (tools, candles, supplements).
+# Secondary categories outside beauty products (tools, candles, supplements).
 EXCLUDE_CATEGORIES = (
     "Brushes & Applicators", "Candles & Home Scents", "Beauty Supplements", "Tools",
 )
@@ -76,6 +76,14 @@ def explode_retail_ingredients(
     )
 
 
+def count_retail_tokens(retail: DataFrame, keep=KEEP_CATEGORIES, exclude=EXCLUDE_CATEGORIES) -> DataFrame:
+    """Kept retail listings with the number of ingredient rows each gives, for
+    figures per ingredient row that need no ingredient."""
+    kept = retail.filter(F.col("ingredients").isNotNull() & category_kept(keep, exclude))
+    counted = kept.select("src_order", "price_usd", F.size(retail_tokens(parse_list_literal("ingredients"))).alias("tokens"))
+    return counted.filter(F.col("tokens") > 0)
+
+
 def retail_drop_reason(keep=KEEP_CATEGORIES, exclude=EXCLUDE_CATEGORIES) -> Column:
     """The first screening rule that drops a retail listing, null if kept."""
     parsed = parse_list_literal("ingredients")

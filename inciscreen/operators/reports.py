@@ -11,6 +11,8 @@ partitioning, and plan as a single top-k (`TakeOrderedAndProject`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +74,27 @@ def type_summary(products: DataFrame, n: int | None = None) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
+def ingredient_prevalence(catalogs: dict[str, tuple[DataFrame, list[str]]], substances: DataFrame) -> DataFrame:
+    """Per catalog and restricted name, the products that contain it and their
+    share. `catalogs` has each catalog's ingredient rows and product key. Names in no
+    product are listed with 0; the share is null if the catalog has no products.
+
+    Only restricted rows are deduplicated per product, so carrier ingredients in
+    nearly every product never shuffle."""
+    parts = []
+    for name, (rows, key) in catalogs.items():
+        found = rows.filter(F.col("restricted_ingredient") == 1).select("ingredient", *key).distinct()
+        counts = found.groupBy("ingredient").agg(F.count(F.lit(1)).alias("products"))
+        total = rows.select(*key).distinct().agg(F.count(F.lit(1)).alias("total"))
+        listed = substances.join(counts, "ingredient", "left").crossJoin(total)
+        products = F.coalesce("products", F.lit(0)).cast("long")
+        parts.append(listed.select(
+            F.lit(name).alias("catalog"), "ingredient", "is_cmr", products.alias("products"),
+            F.try_divide(products * 100.0, F.col("total")).alias("pct_products"),
+        ))
+    return reduce(DataFrame.unionByName, parts).orderBy("catalog", F.col("products").desc(), "ingredient")
+
+
 def brand_summary(products: DataFrame, n: int = 10) -> DataFrame:
     """The n exact brand spellings with the most restricted products."""
     return (

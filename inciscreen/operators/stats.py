@@ -93,12 +93,13 @@ def distribution_summary(df: DataFrame, cols: Sequence[str] = ("rating", "price_
     return out
 
 
-def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int, series: str | None = None, weight: str | None = None) -> DataFrame:
     """Equal-width bins from min to max (the last bin holds the maximum), all
     bins listed with zero counts included. A constant column is centred in a
-    range of width 1."""
+    range of width 1. A row counts as often as its column `weight` says."""
     x = F.col(col)
-    vals = df.select(x.cast("double").alias("x")).filter(F.col("x").isNotNull())
+    times = F.col(weight) if weight else F.lit(1)
+    vals = df.select(x.cast("double").alias("x"), times.alias("n")).filter(F.col("x").isNotNull())
     rng = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx"))
     rng = rng.select(
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
@@ -120,7 +121,7 @@ def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) ->
         .otherwise(k0)
     )
     k = F.greatest(F.least(k1, F.lit(bins - 1)), F.lit(0))
-    counts = vals.crossJoin(F.broadcast(rng)).groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = vals.crossJoin(F.broadcast(rng)).groupBy(k.alias("bin")).agg(F.sum("n").alias("count"))
     out = grid.join(F.broadcast(counts), "bin", "left").select(
         F.lit(series or col).alias("series"),
         "bin", "lower", "upper",

@@ -98,7 +98,7 @@ def read_products_table(spark: SparkSession, data_dir: str, table: str = "retail
         props = dict(properties or {})
         df = spark.read.jdbc(url, name, properties=props)
     else:
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         root = output_root(spark, "read_products_table", tag)
         published = {c: os.path.join(root, "published", f"{c}_products") for c in ("retail", "skincare")}
         screen_and_publish(spark, data_dir, out_dir=os.path.join(root, "run"), published=published)
@@ -110,9 +110,9 @@ def api_products_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     """Run the response stream over everything landed and return the current
     product table. Progress is kept under `state_dir`, so a rerun resumes
     instead of repeating rows."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     state_dir = state_dir or output_root(spark, "api_products_stream", __version__, tag)
-    source = os.path.join(data_dir, "api_responses*.parquet")
+    source = os.path.join(data_dir, "api_responses[.]parquet")
     api_stream.run_api_products_stream(spark, source, state_dir)
     current = api_stream.current_products(spark, state_dir)
     if current is None:

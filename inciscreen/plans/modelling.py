@@ -32,7 +32,7 @@ FIT_PARALLELISM = 4
 
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return output_root(spark, "train_rating_models", __version__, tag)
 
 

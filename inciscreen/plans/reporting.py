@@ -13,15 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import reports, stats
-from ..settings import output_root
+from ..operators import catalogs, reports, stats
+from ..settings import output_root, spread
 from ..sources import sinks
 from ..sources.tables import read_table
 from .screening import (
     rated_retail_products,
     retail_ingredient_rows,
     retail_products,
+    skincare_ingredient_rows,
     skincare_products,
+    substance_set,
 )
 
 
@@ -33,6 +35,17 @@ def type_summary(spark: SparkSession, data_dir: str, n: int | None = None) -> Da
     return reports.type_summary(retail_products(spark, data_dir), n)
 
 
+def skincare_type_summary(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    return reports.type_summary(skincare_products(spark, data_dir), n)
+
+
+def ingredient_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    retail, skincare = retail_ingredient_rows(spark, data_dir), skincare_ingredient_rows(spark, data_dir)
+    return reports.ingredient_prevalence(
+        {"retail": (retail, ["product_id"]), "skincare": (skincare, ["brand", "name"])}, substance_set(spark, data_dir)
+    )
+
+
 def brand_summary(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return reports.brand_summary(retail_products(spark, data_dir), n)
 
@@ -70,7 +83,8 @@ def above_average_risk(spark: SparkSession, data_dir: str, n: int = 30) -> DataF
 
 
 def top_ingredients(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return reports.top_values(retail_ingredient_rows(spark, data_dir), "ingredient", n, "rows")
+    rows = catalogs.explode_retail_ingredients(spread(read_table(spark, data_dir, "retail_catalog")))
+    return reports.top_values(rows, "ingredient", n, "rows")
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,10 +177,7 @@ def run_report_queries(spark: SparkSession, data_dir: str, out_dir: str | None =
     }
     counts = []
     for name in REPORT_QUERIES:
-        path = os.path.join(out_dir, name)
-        sinks.write_csv(results[name], path)
-        written = sinks.read_csv_back(spark, path, results[name].schema)
-        counts.append((name, written.count()))
+        counts.append((name, sinks.write_csv(results[name], os.path.join(out_dir, name))))
     return spark.createDataFrame(counts, "query string, rows bigint")
 
 
@@ -183,7 +194,8 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     rating = stats.histogram(rated_retail_products(spark, data_dir), "rating", 30)
-    price = stats.histogram(retail_ingredient_rows(spark, data_dir), "price_usd", 50)
+    listings = catalogs.count_retail_tokens(read_table(spark, data_dir, "retail_catalog"))
+    price = stats.histogram(listings, "price_usd", 50, weight="tokens")
     return rating.unionByName(price)
 
 

@@ -31,15 +31,15 @@ def substance_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return substances.substance_sets(substance_list_clean(spark, data_dir))
 
 
-def retail_ingredient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_ingredient_rows(spark: SparkSession, data_dir: str, substances: DataFrame | None = None) -> DataFrame:
     rows = catalogs.explode_retail_ingredients(spread(read_table(spark, data_dir, "retail_catalog")))
-    flagged = screen.flag_ingredients(rows, substance_set(spark, data_dir))
+    flagged = screen.flag_ingredients(rows, substances or substance_set(spark, data_dir))
     return flagged.select(*catalogs.RETAIL_ROW_COLUMNS, "restricted_ingredient", "cmr")
 
 
-def skincare_ingredient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def skincare_ingredient_rows(spark: SparkSession, data_dir: str, substances: DataFrame | None = None) -> DataFrame:
     rows = catalogs.explode_skincare_ingredients(spread(read_table(spark, data_dir, "skincare_catalog")))
-    flagged = screen.flag_ingredients(rows, substance_set(spark, data_dir))
+    flagged = screen.flag_ingredients(rows, substances or substance_set(spark, data_dir))
     return flagged.select(*catalogs.SKINCARE_ROW_COLUMNS, "restricted_ingredient", "cmr")
 
 
@@ -70,12 +70,14 @@ def clean_substance_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_table(substance_list_clean(spark, data_dir), out)
 
 
-def screen_retail_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_retail_catalog_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, substances: DataFrame | None = None
+) -> DataFrame:
     """Flag retail ingredient rows, write them as a side table, roll them up
     and write the product table; return the product table as written."""
     out_dir = out_dir or output_root(spark, "screen_retail_catalog")
     rows = sinks.write_table(
-        retail_ingredient_rows(spark, data_dir), os.path.join(out_dir, "retail_ingredients")
+        retail_ingredient_rows(spark, data_dir, substances), os.path.join(out_dir, "retail_ingredients")
     )
     rolled = sinks.write_table(screen.rollup_retail(rows), os.path.join(out_dir, "retail_rollup"))
     return sinks.write_table(
@@ -83,12 +85,14 @@ def screen_retail_catalog_job(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
-def screen_skincare_catalog_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def screen_skincare_catalog_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, substances: DataFrame | None = None
+) -> DataFrame:
     """Flag skincare ingredient rows, write them, roll them up and write the
     product table; return the product table as written."""
     out_dir = out_dir or output_root(spark, "screen_skincare_catalog")
     rows = sinks.write_table(
-        skincare_ingredient_rows(spark, data_dir), os.path.join(out_dir, "skincare_ingredients")
+        skincare_ingredient_rows(spark, data_dir, substances), os.path.join(out_dir, "skincare_ingredients")
     )
     rolled = sinks.write_table(screen.rollup_skincare(rows), os.path.join(out_dir, "skincare_rollup"))
     return sinks.write_table(
@@ -134,9 +138,10 @@ def screen_and_publish(
         "retail": output_root(spark, "published", "retail_products"),
         "skincare": output_root(spark, "published", "skincare_products"),
     }
-    sinks.write_table(substance_list_clean(spark, data_dir), os.path.join(out_dir, "list_clean"))
-    retail = screen_retail_catalog_job(spark, data_dir, out_dir)
-    skincare = screen_skincare_catalog_job(spark, data_dir, out_dir)
+    cleaned = sinks.write_table(substance_list_clean(spark, data_dir), os.path.join(out_dir, "list_clean"))
+    names = materialize(substances.substance_sets(cleaned))
+    retail = screen_retail_catalog_job(spark, data_dir, out_dir, names)
+    skincare = screen_skincare_catalog_job(spark, data_dir, out_dir, names)
     results = []
     for name, products in (("retail", retail), ("skincare", skincare)):
         sinks.write_csv(products, os.path.join(out_dir, "csv", f"{name}_products"))

@@ -1,0 +1,8 @@
+"""Readers and writers of the raw and published tables."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the parsers' code with each task, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,18 +6,22 @@ the latest response, finds where each scan stopped, and explodes the product
 objects of the pages before the stop.
 
 Plan shape: one aggregation on (scan_id, page) picks the standing response
-(duplicate deliveries collapse there too); the stop page is a partial
-aggregate per scan joined back (broadcast only under a checked size); the
-products are a `posexplode` of a parsed JSON map array, all JVM-side.
+(duplicate deliveries collapse there too). Bodies are parsed once, in Arrow
+batches, since Spark's JSON functions rewrite fractions and accept trailing text;
+the result is checkpointed, as the stop pages and the products both need it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from ..operators.screen import broadcast_if_small
+from ..settings import materialize
 
 SOURCE_TAG = "product_search_api"
 
@@ -32,9 +36,53 @@ PRODUCT_FIELDS = (
 )
 PRODUCT_COLUMNS = ("scan_id", "page", "position") + tuple(o for o, _ in PRODUCT_FIELDS) + ("source",)
 
-# Each product object is read as a map, which keeps a missing key apart from
-# an explicit null and renders numbers as their JSON text.
-_BODY = StructType([StructField("products", ArrayType(MapType(StringType(), StringType())))])
+_ITEM = pa.struct([("position", pa.int32()), *((out, pa.string()) for out, _ in PRODUCT_FIELDS)])
+_PAGE_SCHEMA = (
+    "scan_id bigint, page int, fetched_at timestamp, response_id bigint, status string, valid boolean, items int, products array<struct<position: int, "
+    + ", ".join(f"{out}: string" for out, _ in PRODUCT_FIELDS) + ">>"
+)
+
+
+class _Fraction(float):
+    """A number that remembers how the JSON text spells it."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _reject(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _text(value) -> str | None:
+    """A JSON value as text: strings as they are, numbers as spelt, null as null."""
+    if value is None or isinstance(value, str):
+        return value
+    return value.text if isinstance(value, _Fraction) else json.dumps(value, ensure_ascii=False)
+
+
+def parse_body(body: str | None) -> tuple[bool, int, list[dict]]:
+    """(whether the body is JSON, length of its `products` array, its product
+    objects with their positions). Elements that are no objects give no product; a
+    missing key gives the empty string, an explicit null gives null."""
+    try:
+        page = json.loads(body, parse_float=_Fraction, parse_constant=_reject)
+    except (TypeError, ValueError, RecursionError):
+        return False, 0, []
+    found = page.get("products") if isinstance(page, dict) else None
+    if not isinstance(found, list):
+        return True, 0, []
+    rows = [{"position": k, **{out: _text(p.get(key, "")) for out, key in PRODUCT_FIELDS}} for k, p in enumerate(found) if isinstance(p, dict)]
+    return True, len(found), rows
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        valid, items, products = zip(*map(parse_body, batch.column(5).to_pylist())) if len(batch) else ((), (), ())
+        parsed = [pa.array(valid, pa.bool_()), pa.array(items, pa.int32()), pa.array(products, pa.list_(_ITEM))]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:5], *parsed], [*batch.schema.names[:5], "valid", "items", "products"])
 
 
 def standing_responses(responses: DataFrame) -> DataFrame:
@@ -47,14 +95,11 @@ def standing_responses(responses: DataFrame) -> DataFrame:
 
 
 def classify_pages(standing: DataFrame) -> DataFrame:
-    """Adds `valid` (a parseable JSON object body), `products` (the parsed
-    array, null when missing) and `stops` (the page ends its scan)."""
-    valid = F.json_object_keys(F.col("body")).isNotNull()
-    parsed = F.from_json(F.col("body"), _BODY)
-    products = F.when(valid, parsed["products"])
-    empty = F.coalesce(F.size(products) <= 0, F.lit(True))
-    stops = (F.col("status") == "network_error") | ((F.col("status") == "ok") & valid & empty)
-    return standing.withColumns({"valid": valid, "products": products}).withColumn("stops", stops)
+    """Adds `valid` (a JSON body), `products` (its product objects) and `stops`
+    (the page ends its scan)."""
+    pages = standing.mapInArrow(_parse, _PAGE_SCHEMA)
+    stops = (F.col("status") == "network_error") | ((F.col("status") == "ok") & F.col("valid") & (F.col("items") == 0))
+    return materialize(pages.withColumn("stops", stops))
 
 
 def stop_pages(classified: DataFrame) -> DataFrame:
@@ -64,11 +109,6 @@ def stop_pages(classified: DataFrame) -> DataFrame:
     )
 
 
-def _field(m: Column, key: str) -> Column:
-    """A key of a product object: '' when missing, null when explicitly null."""
-    return F.when(F.map_contains_key(m, F.lit(key)), m[key]).otherwise(F.lit(""))
-
-
 def products_from_pages(classified: DataFrame, stops: DataFrame) -> DataFrame:
     """Rows of every product on ok, valid pages before their scan's stop."""
     pages = classified.join(broadcast_if_small(stops), "scan_id", "left").filter(
@@ -76,12 +116,8 @@ def products_from_pages(classified: DataFrame, stops: DataFrame) -> DataFrame:
         & F.col("valid")
         & (F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
     )
-    rows = pages.select("scan_id", "page", F.posexplode("products").alias("position", "p"))
-    return rows.select(
-        "scan_id", "page", "position",
-        *[_field(F.col("p"), key).alias(out) for out, key in PRODUCT_FIELDS],
-        F.lit(SOURCE_TAG).alias("source"),
-    )
+    rows = pages.select("scan_id", "page", F.explode("products").alias("p"))
+    return rows.select("scan_id", "page", "p.*", F.lit(SOURCE_TAG).alias("source"))
 
 
 def api_products(responses: DataFrame) -> DataFrame:

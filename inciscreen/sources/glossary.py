@@ -35,23 +35,25 @@ class _Node:
     def __init__(self, tag: str, attrs: dict, parent: "_Node | None"):
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
 
+    def inside(self) -> Iterator["_Node | str"]:
+        """Everything below this element, in document order. Unclosed tags can
+        nest thousands deep, so this keeps its own stack."""
+        waiting = self.children[::-1]
+        while waiting:
+            found = waiting.pop()
+            yield found
+            if isinstance(found, _Node):
+                waiting += found.children[::-1]
+
     def texts(self) -> Iterator[str]:
-        for c in self.children:
-            if isinstance(c, str):
-                yield c
-            else:
-                yield from c.texts()
+        return (c for c in self.inside() if isinstance(c, str))
 
     def text(self) -> str:
         """Text pieces, each stripped, empty ones dropped, joined as is."""
         return "".join(t.strip() for t in self.texts() if t.strip())
 
     def find_all(self, tag: str) -> Iterator["_Node"]:
-        for c in self.children:
-            if isinstance(c, _Node):
-                if c.tag == tag:
-                    yield c
-                yield from c.find_all(tag)
+        return (c for c in self.inside() if isinstance(c, _Node) and c.tag == tag)
 
 
 class _TreeBuilder(HTMLParser):
@@ -83,14 +85,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def _find_heading(node: _Node) -> _Node | None:
-    for c in node.children:
-        if isinstance(c, _Node):
-            if c.tag == "h2" and c.attrs.get("id") == SECTION_ID:
-                return c
-            found = _find_heading(c)
-            if found is not None:
-                return found
-    return None
+    return next((h for h in node.find_all("h2") if h.attrs.get("id") == SECTION_ID), None)
 
 
 def section_links(html: str, url: str) -> list[tuple[str, str, str]]:
@@ -149,16 +144,3 @@ def glossary_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("ingredient").agg(first.alias("r")).select(
         "ingredient", "r.link", "r.description", "r.page_id"
     )
-
-
-def _ship_by_value() -> None:
-    """Pickle this module's code into the task, so executors run the parser
-    without the package being installed on them."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_ship_by_value()

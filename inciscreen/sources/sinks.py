@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 _CSV_OPTIONS = {
@@ -23,6 +23,9 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Stands for a quoted empty field while reading, to tell it from a null.
+_EMPTY_TEXT = "\u0001"
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df`; return the table as
@@ -41,15 +44,21 @@ def publish_table(df: DataFrame, target: str) -> DataFrame:
     return write_table(df, target)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str) -> int:
     """Write `df` as headed CSV files (one per partition, rows in partition
-    order), quoting as needed, nulls as empty fields, text untrimmed."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    order), quoting as needed, nulls as empty fields, empty text as `""`, text
+    untrimmed. Returns the number of rows, counted while writing."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    return written.get["rows"]
 
 
 def read_csv_back(spark, path: str, schema) -> DataFrame:
     """Read files written by `write_csv` with the table's schema."""
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    options = _CSV_OPTIONS | {"multiLine": "true", "emptyValue": _EMPTY_TEXT}
+    back = spark.read.options(**options).schema(schema).csv(path)
+    text = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    return back.withColumns({c: F.when(back[c] != _EMPTY_TEXT, back[c]).when(back[c] == _EMPTY_TEXT, "") for c in text})
 
 
 def write_dashboard_csv(df: DataFrame, path: str) -> None:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,13 @@ def _bucket(col: str = "scan_id") -> Column:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at `path`, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def current_products(spark: SparkSession, state_dir: str) -> DataFrame | None:

@@ -66,7 +66,7 @@ PAGE = """<html><body><div class="content">
 
 
 def test_section_links():
-    rows = glossary.section_links(PAGE, "https://wiki.example/wiki/Cosmetics")
+    rows = glossary.section_links(PAGE, "https://wiki.example/wiki/Skin_care")
     assert [r[0] for r in rows] == ["WATER", "WATER", "GLYCERIN"]
     assert rows[0][1] == "https://wiki.example/wiki/Water"
     assert rows[0][2].startswith("Water & moreWatertext")
@@ -143,3 +143,36 @@ def test_catalog_csv_reader(spark):
     assert [(r.Brand, r.Price, r.Rank, r.Ingredients) for r in rows] == [
         ('Say "Hi" Co', 12, 4.5, "Water,\nGlycerin"), (None, None, 0.0, "Water")]
     assert rows[0].Label == "Cleanser" and rows[0].src_order < rows[1].src_order
+
+
+def test_search_bodies():
+    # Made-up bodies of search pages.
+    rows = lambda body: [(p["position"], p["product_name"], p["barcode"]) for p in api.parse_body(body)[2]]
+    assert rows('{"products": [{"code": "q"}, "text", null, {"code": null, "product_name": "z"}]}') == [(0, "", "q"), (3, "z", None)]
+    assert rows('{"products": [{"product_name": 1.50, "code": 1e5}, {"product_name": 12, "code": true}]}') == [(0, "1.50", "1e5"), (1, "12", "true")]
+    assert api.parse_body('{"products": [{"code": "q"}]} trailing') == (False, 0, [])
+    assert api.parse_body('{"products": [NaN]}') == (False, 0, [])
+    assert api.parse_body(None) == (False, 0, [])
+    assert api.parse_body("[]") == api.parse_body('{"products": {}}') == (True, 0, [])
+
+
+def test_a_bad_element_does_not_end_a_scan(spark):
+    # Made-up search responses.
+    rows = [(1, 1, 1, "ok", 0, '{"products": ["text"]}'), (2, 1, 2, "ok", 1, _body([{"code": "b"}])), (3, 1, 3, "ok", 2, "[]"), (4, 1, 4, "ok", 3, _body([{"code": "late"}]))]
+    assert [r.barcode for r in api.api_products(_responses(spark, rows)).collect()] == ["b"]
+
+
+def test_unclosed_tags_nest_deep():
+    page = PAGE.replace("<h2", "<p>" * 5000 + "<h2", 1)
+    assert isinstance(glossary.section_links(page, "https://wiki.example/x"), list)
+    open_tags = "<i>" * 5000
+    section = f'<div><div><h2 id="Common_ingredients">x</h2></div><p>{open_tags}<a href="/wiki/Zinc">Zinc</a></p></div>'
+    assert glossary.section_links(section, "https://wiki.example/x") == [("ZINC", "https://wiki.example/wiki/Zinc", "Zinc")]
+
+
+def test_csv_round_trip(spark):
+    rows = [(1, "line\nbreak", 0.5), (2, 'quo"te, comma', None), (3, "", 1.0), (4, None, 2.0), (5, " spaced ", 3.0), (6, "back\\slash", 4.0)]
+    df = spark.createDataFrame(rows, "id long, name string, value double")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    assert sinks.write_csv(df, path) == len(rows)
+    assert sorted(tuple(r) for r in sinks.read_csv_back(spark, path, df.schema).collect()) == rows
