@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 #: Benchmark items sent to the executors at a time, and the words they may hold.
 SLICE_ITEMS = 20_000
 SLICE_WORDS = 4_000_000
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -107,16 +107,14 @@ SCHEMA = "doc_id long, text_key long, item_id long, first_word long, n_words lon
 
 
 def _scan(docs: DataFrame, passages: Passages) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(passages)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2, 4 << 20):
             best: dict[tuple[int, int], tuple] = {}
-            for text, item, *found in _matches(batch.column(2), shared.value):
+            for text, item, *found in _matches(batch.column(2), passages):
                 if found[2] > best.get((text, item), (0, 0, 0))[2]:
                     best[text, item] = tuple(found)
             at = pa.array([text for text, _ in best], pa.int64())
-            items = pa.array([shared.value.ids[item] for _, item in best], pa.int64())
+            items = pa.array([passages.ids[item] for _, item in best], pa.int64())
             found = [pa.array([f[k] for f in best.values()], pa.int64()) for k in range(3)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), items, *found], SCHEMA.replace(" long", "").split(", "))
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +13,6 @@ FACTOR = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
 
 
-@lru_cache(maxsize=2)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the factor and of its inverse, modulo 2 ** 64."""
     def power(base: int) -> np.ndarray:
@@ -48,9 +45,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets - offsets[0]
     edges = np.flatnonzero(np.diff(WORD_BYTE[data].view(np.int8), prepend=0, append=0))
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(16, int(len(data)).bit_length())
-    up, down = _powers(size)
+    up, down = _powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
