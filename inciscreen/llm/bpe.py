@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from inciscreen.settings import spread
 
 #: Words a task remembers before it starts its table afresh.
 TABLE_WORDS = 400_000
+#: Words encoded at a time; the tokenizer's results take far more room than their ids.
+BATCH_WORDS = 4096
 
 
 def default_vocabulary() -> str:
@@ -47,11 +50,14 @@ class WordTable:
             self.clear()
         new = [w for w in words if w not in self.rows]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+            ids, counts = [self.ids], []
+            for k in range(0, len(new), BATCH_WORDS):
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(new[k : k + BATCH_WORDS], add_special_tokens=False)]
+                counts += map(len, coded)
+                ids.append(np.fromiter(chain.from_iterable(coded), np.int32))
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in coded for i in ids), np.int32, lengths.sum())])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate(ids)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
         rows = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
         return self.ends[rows], self.ends[rows + 1] - self.ends[rows]
 
@@ -88,7 +94,7 @@ def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)])
         table = WordTable(tokenizer)
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1, 2 << 20):
             ids = encode_texts(batch.column(1), table)
             parts = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
             decoded = pc.binary_join(parts, " ")
