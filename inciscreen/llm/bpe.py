@@ -23,7 +23,7 @@ from inciscreen.llm.tokens import runs
 from inciscreen.settings import spread
 
 #: Words a task remembers before it starts its table afresh.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 #: Words encoded at a time; the tokenizer's results take far more room than their ids.
 BATCH_WORDS = 4096
 
@@ -86,6 +86,8 @@ def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # a task has one core; more threads would each hold memory of their own
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -94,7 +96,7 @@ def encode_decode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)])
         table = WordTable(tokenizer)
-        for batch in slices(batches, 1, 2 << 20):
+        for batch in slices(batches, 1):
             ids = encode_texts(batch.column(1), table)
             parts = pa.ListArray.from_arrays(ids.offsets, pieces.take(ids.values))
             decoded = pc.binary_join(parts, " ")

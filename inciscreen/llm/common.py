@@ -35,7 +35,7 @@ def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(broadcast_small(gone), match, "left_anti")
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: int, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the text column of each piece holds about
     `max_bytes` at most; a longer single text makes a piece of its own."""
     for batch in batches:

@@ -108,7 +108,7 @@ SCHEMA = "doc_id long, text_key long, item_id long, first_word long, n_words lon
 
 def _scan(docs: DataFrame, passages: Passages) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 2, 4 << 20):
+        for batch in slices(batches, 2):
             best: dict[tuple[int, int], tuple] = {}
             for text, item, *found in _matches(batch.column(2), passages):
                 if found[2] > best.get((text, item), (0, 0, 0))[2]:

@@ -77,7 +77,7 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1, 4 << 20):
+        for batch in slices(batches, 1):
             langs = batch.column(0).dictionary_encode()
             rows, ends = _trigrams(batch.column(1))
             own = np.repeat(langs.indices.to_numpy(), np.diff(ends))
@@ -100,7 +100,7 @@ def text_evidence(docs: DataFrame, logs: np.ndarray, *columns: Column) -> DataFr
     names = rows.columns[:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, len(names), 4 << 20):
+        for batch in slices(batches, len(names)):
             codes, ends = _trigrams(batch.column(len(names)))
             count = np.diff(ends)
             fits = np.zeros((len(batch), len(shared.value)))
