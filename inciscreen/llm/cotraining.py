@@ -25,6 +25,8 @@ from inciscreen.settings import materialize, spread
 #: Labelled and unlabelled documents that the classifiers are fitted on.
 SAMPLE = 20_000
 ROUNDS = 2
+#: Partitions of the training sample. It is small, and every step of a fit is a job over all of them.
+TRAINING_PARTITIONS = 8
 #: Share of the unlabelled documents that either classifier labels in a round.
 CONFIDENT_SHARE = 0.1
 VIEWS = ("text", "page")
@@ -94,7 +96,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, roun
     pool = views(docs.join(chosen.select("id"), F.col("doc_id") == F.col("id"), "left_semi")).join(chosen, F.col("doc_id") == F.col("id"))
     # a third of the labelled documents is kept for calibration
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
-    pool = materialize(pool.select("doc_id", "text_view", "page_view", "label", (F.col("label").isNotNull() & held).alias("held")))
+    pool = pool.select("doc_id", "text_view", "page_view", "label", (F.col("label").isNotNull() & held).alias("held"))
+    pool = materialize(pool.repartition(TRAINING_PARTITIONS))
     training = pool.where("not held").select("doc_id", "text_view", "page_view", *(F.col("label").alias(f"{v}_label") for v in VIEWS))
     models = {v: _fit(training, f"{v}_view", f"{v}_label") for v in VIEWS}
     for _ in range(rounds):
