@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inciscreen.llm.common import slices
+from inciscreen.llm.common import broadcast_small, slices
 from inciscreen.settings import materialize, spread
 
 #: Labelled and unlabelled documents that the classifiers are fitted on.
@@ -92,7 +92,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, roun
     ids = docs.select(F.col("doc_id").alias("id")).join(marks, F.col("id") == F.col("marked"), "left").select("id", "label")
     total = docs.count()
     share = F.when(F.col("label").isNotNull(), min(1.0, sample / seen[0])).otherwise(min(1.0, sample / max(1, total - seen[0])))
-    chosen = materialize(ids.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).distinct())
+    # about twice `sample` ids; joining them by broadcast leaves the texts where they are
+    chosen = broadcast_small(materialize(ids.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).distinct()))
     pool = views(docs.join(chosen.select("id"), F.col("doc_id") == F.col("id"), "left_semi")).join(chosen, F.col("doc_id") == F.col("id"))
     # a third of the labelled documents is kept for calibration
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
