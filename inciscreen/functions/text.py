@@ -17,7 +17,8 @@ WS = r"[\s\x{1c}-\x{1f}]"
 
 # A quoted Python string literal, either quote, with backslash escapes. The
 # loops are possessive and unrolled so long lists do not recurse per character.
-_QUOTED = r"(?s)'[^'\\]*+(?:\\.[^'\\]*+)*+'" + r'|"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A line break counts only as white space between strings, never inside one.
+_QUOTED = r"(?s)'[^'\\\n\r]*+(?:\\.[^'\\\n\r]*+)*+'" + r'|"[^"\\\n\r]*+(?:\\.[^"\\\n\r]*+)*+"'
 # Stand-in for one string literal while checking the list's punctuation.
 _ITEM = "\u0001"
 
@@ -60,18 +61,34 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(c == "nan", F.lit(None).cast("string")).otherwise(c)
 
 
+def _json_escapes(text: Column) -> Column:
+    """Rewrite the backslash escapes of Python strings as those of JSON. An escape
+    that Python doesn't know keeps its backslash; a backslash at the end of a line
+    joins it to the next."""
+    # first the escaped backslashes, so that every other backslash begins an escape
+    text = F.replace(text, F.lit("\\\\"), F.lit("\\u005c"))
+    text = F.regexp_replace(text, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    octal = r"\\([0-7]{1,3})"
+    codes = F.transform(
+        F.regexp_extract_all(text, F.lit(octal), F.lit(1)),
+        lambda digits: F.concat(F.lit("\\u"), F.lpad(F.conv(digits, 8, 16), 4, "0")),
+    )
+    pieces = F.zip_with(F.split(text, octal, -1), codes, lambda piece, code: F.concat(piece, F.coalesce(code, F.lit(""))))
+    text = F.array_join(pieces, "")
+    for escape, meaning in (("\\a", "\\u0007"), ("\\v", "\\u000b"), ("\\\r\n", ""), ("\\\n", "")):
+        text = F.replace(text, F.lit(escape), F.lit(meaning))
+    return F.regexp_replace(text, r"""\\([^'"bfnrtuxUN])""", r"\\u005c$1")
+
+
 def parse_list_literal(col: Column | str) -> Column:
     """Read the text of a Python list literal of strings as `array<string>`.
 
     Either quote and backslash escapes are accepted, `\\xNN` included, and one
     trailing comma. Anything that is not a list of string literals (plain
-    comma text, a tuple, numbers, `None`) gives null.
+    comma text, a tuple, numbers, `None`, a string broken over lines) gives null.
     """
     c = _c(col)
-    # \xNN is not JSON; rewrite it as \u00NN unless its backslash is escaped.
-    fixed = F.when(
-        c.contains("\\x"), F.regexp_replace(c, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
-    ).otherwise(c)
+    fixed = F.when(c.contains("\\"), _json_escapes(c)).otherwise(c)
     # Replace each string by a stand-in, drop white space and "item," pairs:
     # a list of strings leaves exactly "[]" or "[item]".
     skeleton = F.regexp_replace(F.regexp_replace(fixed, _QUOTED, _ITEM), rf"(?U){WS}+", "")

@@ -107,6 +107,12 @@ def skincare_product_table(rolled: DataFrame) -> DataFrame:
     return percent_of_max(rolled).select(*SKINCARE_PRODUCT_COLUMNS)
 
 
+def _mean(low: str, high: str, total: Column, count: Column) -> Column:
+    """Mean of a group; where all its values are equal, that value itself, which
+    a sum and a division would round."""
+    return F.when(F.min(low) == F.max(high), F.min(low)).otherwise(F.try_divide(total, count))
+
+
 def rollup_retail(flagged: DataFrame) -> DataFrame:
     """One row per product_id from flagged retail ingredient rows, before the
     percent-of-maximum columns (see `retail_product_table`).
@@ -142,7 +148,7 @@ def rollup_retail(flagged: DataFrame) -> DataFrame:
         _first_non_null("brand_name", order),
         _first_non_null("product_type", order),
         _first_non_null("price_usd", order),
-        F.try_divide(F.sum(F.col("rating") * F.col("_n")), F.sum(rated_rows)).alias("rating"),
+        _mean("rating", "rating", F.sum(F.col("rating") * F.col("_n")), F.sum(rated_rows)).alias("rating"),
         F.coalesce(F.sum(F.col("reviews") * F.col("_n")), F.lit(0.0)).alias("reviews"),
         _first_non_null("loves_count", order),
         F.sum("_r").cast("long").alias("restricted_ingredient_count"),
@@ -171,6 +177,8 @@ def rollup_skincare(flagged: DataFrame) -> DataFrame:
             F.sum("cmr").alias("_c"),
             F.sum("rank").alias("_rank_sum"),
             F.count("rank").alias("_rank_n"),
+            F.min("rank").alias("_rank_low"),
+            F.max("rank").alias("_rank_high"),
         )
     )
     order = F.col("src_order")
@@ -179,7 +187,7 @@ def rollup_skincare(flagged: DataFrame) -> DataFrame:
         .agg(
             _first_non_null("product_type", order),
             _first_non_null("price", order),
-            F.try_divide(F.sum("_rank_sum"), F.sum("_rank_n")).alias("rating"),
+            _mean("_rank_low", "_rank_high", F.sum("_rank_sum"), F.sum("_rank_n")).alias("rating"),
             F.sum("_r").cast("long").alias("restricted_ingredient_count"),
             F.sum("_c").cast("long").alias("cmr_count"),
         )

@@ -38,6 +38,11 @@ def test_list_literals(spark):
         "['a', None]": None,
         "[,]": None,
         "['a',,]": None,
+        r"['5\d', '\101\0602', 'a\\\\101', 'b\/c', '\a']": [r"5\d", "A02", r"a\\101", r"b\/c", "\a"],
+        "['one\\\nline']": ["oneline"],
+        "['a',\n 'b']": ["a", "b"],
+        "['broken\nline']": None,
+        r"['\xZZ']": None,
     }
     for text, expected in cases.items():
         assert _one(spark, parse_list_literal, text) == expected, text
