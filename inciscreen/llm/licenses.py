@@ -85,8 +85,10 @@ NOTICES = {
         "Please read the license terms with care before you sign.",
     ),
 }
-#: Ordinary paragraphs that the model is trained and calibrated on.
+#: Ordinary paragraphs that the model is trained on; as many more calibrate it.
 SAMPLE_PARAGRAPHS = 4000
+#: Partitions of the training rows. They are few, and every step of the fit is a job over all of them.
+TRAINING_PARTITIONS = 4
 LEAST_SIMILARITY = 0.5
 
 
@@ -103,22 +105,33 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: p.contains(" "))))
 
 
-def train(lines: DataFrame, sample: int = SAMPLE_PARAGRAPHS):
+def ordinary_paragraphs(docs: DataFrame, count: int) -> DataFrame:
+    """One paragraph, in the column text, from each of about `count` documents that
+    are picked by hash from the whole table; none of them speaks of licences."""
+    share = min(1.0, count / max(1, docs.count()))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    about_licenses = r"(?i)licen[sc]e|copyright|rights reserved|\bcc by\b|permission|redistribut"
+    lines = F.filter(F.split("text", r"\R"), lambda line: (F.trim(line) != "") & ~line.rlike(about_licenses))
+    picked = F.get("lines", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.size("lines")).cast("int"))
+    return chosen.select("doc_id", lines.alias("lines")).where("size(lines) > 0").select(picked.alias("text"))
+
+
+def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS):
     """Fit the classifier on the notices and about `sample` ordinary paragraphs.
 
     Returns the model, its families in label order, the active terms and the
     calibrated probability."""
-    spark = lines.sparkSession
+    spark = docs.sparkSession
     families = list(NOTICES)
     notices = spark.createDataFrame([(text, float(k)) for k, name in enumerate(families) for text in NOTICES[name]], "text string, label double")
     # every other word left out in turn, so that no single word is needed
     known = notices.withColumn("drop", F.explode(F.sequence(F.lit(0), F.lit(5))))
     words = F.filter(F.split("text", " "), lambda w, i: (F.col("drop") == 0) | (i % 6 + 1 != F.col("drop")))
     known = known.select(F.array_join(words, " ").alias("text"), "label", F.lit(20.0).alias("weight"))
-    plain = lines.where(~F.col("text").rlike(r"(?i)licen[sc]e|copyright|rights reserved|\bcc by\b|permission|redistribut"))
-    plain = materialize(plain.select("text").limit(2 * sample)).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+    plain = ordinary_paragraphs(docs, 2 * sample).repartition(TRAINING_PARTITIONS)
+    plain = materialize(plain).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
     ordinary = plain.where("half = 0").select("text", F.lit(float(families.index(UNKNOWN))).alias("label"), F.lit(1.0).alias("weight"))
-    rows = materialize(known.union(ordinary).withColumn("terms", _terms(F.col("text"))))
+    rows = materialize(known.union(ordinary).withColumn("terms", _terms(F.col("text"))).coalesce(TRAINING_PARTITIONS))
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4, vocabSize=1 << 15)
     classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=2e-3, maxIter=60, weightCol="weight")
     model = Pipeline(stages=[vocabulary, classifier]).fit(rows)
@@ -152,12 +165,11 @@ def find_licenses(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> DataFrame
     number among the text's lines, from 0), family, probability and similarity. Null
     and empty texts have none; repeated rows are reported alike; other columns are
     ignored."""
-    lines = paragraphs(docs)
-    model, families, active, least = train(lines, sample)
+    model, families, active, least = train(docs, sample)
     # the longest word of each active term: a paragraph without any has no active term
     needed = sorted({max(term.split(), key=len) for term in active})
     if not needed:
-        return lines.select("doc_id", "paragraph", F.lit("").alias("family"), F.lit(0.0).alias("probability"), F.lit(0.0).alias("similarity")).limit(0)
+        return paragraphs(docs).select("doc_id", "paragraph", F.lit("").alias("family"), F.lit(0.0).alias("probability"), F.lit(0.0).alias("similarity")).limit(0)
     pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, needed)) + r")(?![\p{L}\p{N}])"
     worth = paragraphs(docs.where(F.col("text").rlike(pattern))).where(F.col("text").rlike(pattern))
     scored = _scored(model, worth.select("doc_id", "paragraph", _terms(F.col("text")).alias("terms")), families)
