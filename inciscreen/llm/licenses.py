@@ -71,6 +71,7 @@ NOTICES = {
         "Available under CC BY-NC-SA 4.0 for noncommercial use.",
     ),
     "all-rights-reserved": (
+        "All rights reserved.",
         "Copyright 2020 the authors. All rights reserved.",
         "All rights reserved. No part of this work may be reproduced without written permission of the publisher.",
     ),
