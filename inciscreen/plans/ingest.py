@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from .. import __version__
 from ..settings import output_root, run_stamp
+from ..operators.fetched import screen_fetched
 from ..sources import api, glossary, sinks
 from ..sources.tables import read_table
 from ..streaming import api_stream
-from .screening import screen_and_publish
+from .screening import screen_and_publish, substance_set
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,14 @@ def api_scan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.api_scan_report(read_table(spark, data_dir, "api_responses"))
 
 
+def screen_fetched_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched products screened against the list, one row per barcode; written as
+    a table."""
+    products = api.api_products(read_table(spark, data_dir, "api_responses"), "fetched_at")
+    screened = screen_fetched(products, substance_set(spark, data_dir))
+    return sinks.write_table(screened, output_root(spark, "screen_fetched_products", "products"))
+
+
 def glossary_links(spark: SparkSession, data_dir: str, stamp: str | None = None) -> DataFrame:
     """Ingredient links of the pages; written as a table and snapshotted
     under the run stamp unless empty."""

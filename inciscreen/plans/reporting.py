@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import catalogs, reports, stats
+from ..operators import catalogs, matching, reports, stats
 from ..settings import output_root, spread
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -223,6 +223,10 @@ def rating_ttest_by_restriction(spark: SparkSession, data_dir: str) -> DataFrame
     return stats.rating_ttest_by_restriction(rated_retail_products(spark, data_dir))
 
 
+def cmr_rating_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.cmr_rating_effect(rated_retail_products(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_quantiles(retail_products(spark, data_dir), "product_type", ("price_usd", "rating"))
 

@@ -109,21 +109,23 @@ def stop_pages(classified: DataFrame) -> DataFrame:
     )
 
 
-def products_from_pages(classified: DataFrame, stops: DataFrame) -> DataFrame:
-    """Rows of every product on ok, valid pages before their scan's stop."""
+def products_from_pages(classified: DataFrame, stops: DataFrame, *extra: str) -> DataFrame:
+    """Rows of every product on ok, valid pages before their scan's stop, followed
+    by the page's columns named in `extra`."""
     pages = classified.join(broadcast_if_small(stops), "scan_id", "left").filter(
         (F.col("status") == "ok")
         & F.col("valid")
         & (F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
     )
-    rows = pages.select("scan_id", "page", F.explode("products").alias("p"))
-    return rows.select("scan_id", "page", "p.*", F.lit(SOURCE_TAG).alias("source"))
+    rows = pages.select("scan_id", "page", *extra, F.explode("products").alias("p"))
+    return rows.select("scan_id", "page", "p.*", F.lit(SOURCE_TAG).alias("source"), *extra)
 
 
-def api_products(responses: DataFrame) -> DataFrame:
-    """Flatten landed search responses into one row per fetched product."""
+def api_products(responses: DataFrame, *extra: str) -> DataFrame:
+    """Flatten landed search responses into one row per fetched product, followed by
+    the response's columns named in `extra`, such as `fetched_at`."""
     classified = classify_pages(standing_responses(responses))
-    return products_from_pages(classified, stop_pages(classified))
+    return products_from_pages(classified, stop_pages(classified), *extra)
 
 
 def api_scan_report(responses: DataFrame) -> DataFrame:
