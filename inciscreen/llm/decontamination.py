@@ -3,8 +3,8 @@
 Spaced seeds are fixed masks over word positions; a masked-out position may hold
 any word. Hashes of the masked words of the benchmark are joined with those of the
 documents. Each hit lines a document up with a benchmark item, and the words
-around it are compared one by one: the best stretch counts if it is long enough
-and at least four fifths of its words agree.
+around it are compared one by one: of the stretches in which at least four fifths
+of the words agree, the one with the most such words counts if it is long enough.
 """
 
 from __future__ import annotations
@@ -75,14 +75,19 @@ class Passages:
 
 
 def _best_stretch(same: np.ndarray) -> tuple[int, int, int]:
-    """(start, end, words that agree) of the stretch with the highest score, where
-    a word that agrees adds 1 and any other takes off as much as leaves a stretch of
-    exactly the least similarity at zero."""
-    sums = np.concatenate([[0.0], np.cumsum(np.where(same, 1.0, -SIMILARITY / (1 - SIMILARITY)))])
+    """(start, end, words that agree) of the stretch with the most words that agree,
+    among all whose similarity reaches the limit; it begins and ends with such words."""
+    agree = np.concatenate([[0], np.cumsum(same)])
+    # a stretch reaches the limit if the sum at its end is not below that at its start
+    sums = np.round(100 * (agree - SIMILARITY * np.arange(len(agree)))).astype(np.int64)
     lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.argmin(sums[: end + 1]))
-    return start, end, int(same[start:end].sum())
+    starts = np.searchsorted(-lowest, -sums)
+    end = int(np.argmax(agree - agree[starts]))
+    start = int(starts[end])
+    inside = np.flatnonzero(same[start:end])
+    if not len(inside):
+        return 0, 0, 0
+    return start + int(inside[0]), start + int(inside[-1]) + 1, len(inside)
 
 
 def _matches(texts: pa.Array, passages: Passages) -> Iterator[tuple[int, int, int, int, int]]:
