@@ -23,8 +23,8 @@ from inciscreen.settings import materialize, spread
 
 #: Labelled documents per language that the trigram model is fitted on.
 SAMPLE_PER_LANGUAGE = 300
-#: A language needs this share of the labelled documents to get a model.
-LEAST_SHARE = 0.001
+#: Count given to trigrams that the largest language's sample lacks.
+UNSEEN = 0.1
 TABLE = 1 << 16
 #: Trigrams overlap and texts repeat themselves: no text counts as more evidence than this many trigrams.
 MOST_TRIGRAMS = 100.0
@@ -62,15 +62,14 @@ def _lowered(docs: DataFrame, *columns) -> DataFrame:
 
 
 def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray, float]:
-    """Fit trigram models on up to `sample` documents of each language in `lang`.
+    """Fit trigram models on up to `sample` documents of each language in `lang`,
+    however rare it is; only one whose texts hold no trigram gets no model.
 
     Returns the languages, their log-probabilities (languages x table rows), and
     how likely a trigram of the sample is on average under its own language.
     The sample is picked by hash and its texts are read whole; only counts, at most
     one per language and table row, come to the driver."""
-    counts = labelled.where("lang is not null").groupBy("lang").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    sizes = {r["lang"]: r["count"] for r in counts.where(F.col("count") >= LEAST_SHARE * total).collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     if not sizes:
         return [], np.zeros((0, TABLE), np.float32), 0.0
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n)))), F.col("lang"))
@@ -85,10 +84,15 @@ def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[
             yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(keys // TABLE)), pa.array(keys % TABLE), pa.array(n)], ["lang", "row", "n"])
 
     found = _lowered(chosen, "lang").mapInArrow(count, "lang string, row long, n long").groupBy("lang", "row").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(sizes)
+    languages = sorted(set(found["lang"]))
+    if not languages:
+        return [], np.zeros((0, TABLE), np.float32), 0.0
     table = np.zeros((len(languages), TABLE))
     np.add.at(table, (np.searchsorted(languages, found["lang"].to_numpy(str)), found["row"].to_numpy()), found["n"].to_numpy())
-    logs = np.log((table + 0.1) / (table + 0.1).sum(1, keepdims=True))
+    # unseen trigrams are equally unlikely in all languages, or any odd text would fit the one with the smallest sample
+    sums = table.sum(1, keepdims=True)
+    smooth = table + UNSEEN * sums / sums.max()
+    logs = np.log(smooth / smooth.sum(1, keepdims=True))
     return languages, logs.astype(np.float32), float((table * logs).sum() / max(1.0, table.sum()))
 
 
