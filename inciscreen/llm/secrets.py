@@ -5,7 +5,8 @@ rest, long runs of key characters that mix letters and digits are candidates; a
 window slides over each and the Shannon entropy of the characters in it is kept up
 to date from their counts as one character leaves and one enters. A candidate
 whose best window reaches the limit of its character class is a secret, unless an
-allow-list rule or a known form covers it.
+allow-list rule covers it. Where known forms cover a part of a candidate, the parts
+left over are candidates of their own.
 """
 
 from __future__ import annotations
@@ -21,16 +22,19 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
-CANDIDATE = r"[A-Za-z0-9+/_=-]{24,}"
-WINDOW = 24
-#: Least entropy of a window, in bits per character: digits and a-f, one letter case with digits, all others.
-ENTROPY = {"hex": 3.0, "single_case": 3.5, "mixed": 3.9}
-#: Random-looking strings that are no secrets: ids in 8-4-4-4-12 form, placeholders, alphabets, paths, words joined by marks.
+SHORTEST = 16
+CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
+#: Least entropy of a window by its length, in bits per character: digits and a-f, one letter case with digits, all others.
+#: Candidates too short for the long window get the short one; 99 % of random strings of 16 characters reach its limits.
+ENTROPY = {24: {"hex": 3.0, "single_case": 3.5, "mixed": 3.9}, SHORTEST: {"hex": 2.65, "single_case": 3.12, "mixed": 3.32}}
+#: A word, also in camel case or with a number at its end, or a number.
+_WORD = r"([A-Z]?[a-z]{2,}([A-Z][a-z]+)*[0-9]{0,8}|[A-Z]{2,}|[A-Za-z]|[0-9]+)"
+#: Random-looking strings that are no secrets: ids in 8-4-4-4-12 form, placeholders, alphabets, paths and other words joined by marks.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|(?i:example|sample|dummy|placeholder|changeme|redacted|your[_-])"
     r"|(?i:abcdefgh|0123456|1234567)"
-    r"|(/[A-Za-z0-9_-]{1,15}){3}"
+    rf"|^[-_=+/]*{_WORD}([-_=+/]+{_WORD})*[-_=+/]*$"
     r"|^([A-Za-z]+|[0-9]+)([-_=+/]+([A-Za-z]+|[0-9]+))+$"
 )
 
@@ -54,10 +58,10 @@ def _found(pattern: str, group: int, least: int, kind: int) -> str:
         cast(array() as array<struct<start:int,kind:int,end:int>>))"""
 
 
-def _peak_entropy(s: str) -> str:
-    """Largest entropy of any window of `s`. `part` is the sum of c * log2(c) over
+def _peak_entropy(s: str, window: int) -> str:
+    """Largest entropy of any `window` characters of `s`. `part` is the sum of c * log2(c) over
     the counts c in the window, so the entropy is log2(window) - part / window."""
-    terms = "array(" + ", ".join(f"{c * math.log2(c) if c else 0.0!r}D" for c in range(WINDOW + 2)) + ")"
+    terms = "array(" + ", ".join(f"{c * math.log2(c) if c else 0.0!r}D" for c in range(window + 2)) + ")"
     code = lambda at: f"ascii(substr({s}, {at}, 1))"
     return f"""
       aggregate(
@@ -65,7 +69,7 @@ def _peak_entropy(s: str) -> str:
         named_struct('counts', array_repeat(0, 128), 'part', 0D, 'least', 1000D),
         (w, i) -> transform(array(named_struct(
             'enters', {code('i')} + 1,
-            'leaves', if(i > {WINDOW}, {code(f'i - {WINDOW}')} + 1, 0))), m ->
+            'leaves', if(i > {window}, {code(f'i - {window}')} + 1, 0))), m ->
           transform(array(if(m.leaves > 0,
               named_struct(
                 'counts', transform(w.counts, (c, k) -> if(k + 1 = m.leaves, c - 1, c)),
@@ -75,16 +79,32 @@ def _peak_entropy(s: str) -> str:
               named_struct(
                 'counts', transform(v.counts, (c, k) -> if(k + 1 = m.enters, c + 1, c)),
                 'part', part,
-                'least', if(i >= {WINDOW}, least(w.least, part), w.least)))[0])[0])[0],
-        w -> {math.log2(WINDOW)!r}D - w.least / {WINDOW})"""
+                'least', if(i >= {window}, least(w.least, part), w.least)))[0])[0])[0],
+        w -> {math.log2(window)!r}D - w.least / {window})"""
 
 
 def _random(s: str) -> str:
     """Whether a candidate is a random string by its class's limit."""
-    limit = f"""case when {s} rlike '^([0-9a-f]+|[0-9A-F]+)$' then {ENTROPY['hex']}D
-      when {s} rlike '^([^A-Z]+|[^a-z]+)$' then {ENTROPY['single_case']}D else {ENTROPY['mixed']}D end"""
     allowed = ALLOWED.replace("\\", "\\\\")
-    return f"if({s} rlike '[0-9]' and {s} rlike '[A-Za-z]' and not {s} rlike '{allowed}', {_peak_entropy(s)} >= {limit}, false)"
+    reached = []
+    for window, limits in ENTROPY.items():
+        limit = f"""case when {s} rlike '^([0-9a-f]+|[0-9A-F]+)$' then {limits['hex']}D
+          when {s} rlike '^([^A-Z]+|[^a-z]+)$' then {limits['single_case']}D else {limits['mixed']}D end"""
+        reached.append(f"when length({s}) >= {window} then {_peak_entropy(s, window)} >= {limit}")
+    return f"if({s} rlike '[0-9]' and {s} rlike '[A-Za-z]' and not {s} rlike '{allowed}', case {' '.join(reached)} else false end, false)"
+
+
+def _free_parts() -> str:
+    """Parts of the candidates in `runs` that no span of `known` covers."""
+    part = lambda start, end: f"named_struct('start', {start}, 'kind', {len(KINDS)}, 'end', {end})"
+    return f"""
+      flatten(transform(runs, r -> aggregate(
+        array_sort(filter(known, k -> k.start < r.end and r.start < k.end)),
+        named_struct('at', r.start, 'free', cast(array() as array<struct<start:int,kind:int,end:int>>)),
+        (s, k) -> named_struct(
+          'at', greatest(s.at, k.end),
+          'free', if(k.start > s.at, array_append(s.free, {part('s.at', 'k.start')}), s.free)),
+        s -> if(s.at < r.end, array_append(s.free, {part('s.at', 'r.end')}), s.free))))"""
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -97,9 +117,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     repeated rows are kept."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     known = F.concat(*(F.expr(_found(pattern, group, least, k)) for k, (_, pattern, group, least) in enumerate(KINDS)))
-    rows = rows.select("row", "text", known.alias("known"), F.expr(_found(CANDIDATE, 0, WINDOW, len(KINDS))).alias("runs"))
-    free = "not exists(known, k -> k.start < r.end and r.start < k.end)"
-    extra = F.expr(f"filter(runs, r -> {free} and {_random('substr(text, r.start + 1, r.end - r.start)')})")
+    rows = rows.select("row", "text", known.alias("known"), F.expr(_found(CANDIDATE, 0, SHORTEST, len(KINDS))).alias("runs"))
+    extra = F.expr(f"filter({_free_parts()}, p -> p.end - p.start >= {SHORTEST} and {_random('substr(text, p.start + 1, p.end - p.start)')})")
     names = F.array(*(F.lit(name) for name, *_ in KINDS), F.lit("random"))
     spans = F.array_sort(F.concat("known", extra))
     named = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), names[s["kind"]].alias("name")))
