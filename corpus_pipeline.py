@@ -25,11 +25,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: the one with the
-    smallest id, and of rows that share this id the one with the smallest text hash."""
+    smallest id, and of rows that share this id the one with the smallest text hash.
+    A row without id is kept only if its group has no other."""
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    first = groups.where("doc_id <=> component_id").groupBy("component_id").agg(F.min("text_key").alias("first_key"))
-    extra = groups.join(first.withColumnRenamed("component_id", "group"), F.col("component_id").eqNullSafe(F.col("group")))
-    extra = extra.where("not (doc_id <=> component_id and text_key = first_key)")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = groups.groupBy("group").agg(F.min(order).alias("first"))
+    extra = groups.join(first, "group").where("not (doc_id <=> first.doc_id and text_key = first.text_key)")
     repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1").limit(1).count()
     kept = drop_rows(docs, extra)
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept

@@ -35,7 +35,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key")
+    return simhash.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key", "group")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
     Returns one row per row of `docs` (columns doc_id and text): doc_id,
     text_key, fingerprint (16 hex digits), component_id (smallest doc_id of the
-    group). Null and empty texts have the fingerprint zero and are grouped like any
+    group), group (a number that only rows of the same group share). Null and empty texts have the fingerprint zero and are grouped like any
     other. Rows with a null doc_id belong to a group but never name one. Other
     columns are ignored; an empty table gives no rows."""
     prints = materialize(fingerprints(docs, shingle))
@@ -113,6 +113,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     smallest = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(groups, F.col("fp") == F.col("node"), "left")
     smallest = materialize(smallest.select("fp", "first_id", F.coalesce("component", "fp").alias("group")))
     named = smallest.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    names = materialize(smallest.join(named, "group").select(F.col("fp").alias("print"), "component_id"))
+    names = materialize(smallest.join(named, "group").select(F.col("fp").alias("print"), "component_id", "group"))
     out = prints.join(names, F.col("fp") == F.col("print"))
-    return out.select("doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return out.select("doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group")

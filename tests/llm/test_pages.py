@@ -107,3 +107,12 @@ def test_pipeline_stages_act_on_what_they_find(spark, tmp_path):
     assert docs.where("doc_id = 5").first().text == texts[5]
     coded = corpus_pipeline.run(spark, str(tmp_path))
     assert coded.count() == 22 and coded.where("n_tokens = size(ids)").count() == 22
+
+
+def test_unlike_texts_with_null_or_equal_ids_stay(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 60) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[4]), (9, texts[5]), (None, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4]), (9, texts[5])], key=str)
