@@ -6,7 +6,8 @@ grants none; the last two form the class `unknown`. Its L1 penalty leaves few
 active terms, and a paragraph without any of them can only be unknown, so one
 regular expression finds the paragraphs worth scoring. The probability from which
 a family counts is calibrated on held-out ordinary paragraphs, and a prediction
-stands only if the paragraph also resembles one of the family's notices.
+stands only if the paragraph also resembles one of the family's notices. Notices may
+be wrapped, so neighbouring lines are judged together as well as each on its own.
 Everything runs as DataFrame functions and Spark ML models.
 """
 
@@ -91,12 +92,26 @@ SAMPLE_PARAGRAPHS = 4000
 #: Partitions of the training rows. They are few, and every step of the fit is a job over all of them.
 TRAINING_PARTITIONS = 4
 LEAST_SIMILARITY = 0.5
+#: Numbers of neighbouring lines that are judged together.
+WINDOW_LINES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
+#: A window takes in another line while it has fewer characters than this: twice the longest notice.
+WINDOW_CHARS = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph number from 0, text) of every line that isn't blank."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce(docs["text"], F.lit("")), r"\R")).alias("paragraph", "text"))
-    return lines.where(F.trim("text") != "")
+    """(row, doc_id, paragraph, lines, text) of every line that isn't blank, and of
+    windows of neighbouring lines without a blank one among them. `row` numbers the
+    rows of `docs`, `paragraph` is the first line's number from 0."""
+    split = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.split(F.coalesce(docs["text"], F.lit("")), r"\R").alias("all"))
+    sizes = ", ".join(map(str, WINDOW_LINES))
+    windows = F.expr(f"""
+      flatten(transform(sequence(0, size(all) - 1), i ->
+        transform(
+          filter(array({sizes}), n -> i + n <= size(all)
+            and (n = 1 or length(all[i]) < {WINDOW_CHARS} and aggregate(slice(all, i + 1, n - 1), 0, (s, x) -> s + length(x)) < {WINDOW_CHARS})
+            and not exists(slice(all, i + 1, n), x -> trim(x) = '')),
+          n -> named_struct('paragraph', i, 'lines', n, 'text', array_join(slice(all, i + 1, n), ' ')))))""")
+    return split.select("row", "doc_id", F.explode(windows).alias("window")).select("row", "doc_id", "window.*")
 
 
 def _terms(text: Column) -> Column:
@@ -159,11 +174,25 @@ def _similarity(families: list[str]) -> Column:
     return out
 
 
+def _distinct_notices(found: DataFrame) -> DataFrame:
+    """One row per notice of the windows in `found`. A line that is a notice by itself
+    stands, unless it is a part of a wrapped one that only the whole window tells;
+    of other windows that overlap, the most similar and then the shortest stands."""
+    overlap = lambda a, b: f"{a}.paragraph < {b}.paragraph + {b}.lines and {b}.paragraph < {a}.paragraph + {a}.lines"
+    hit = F.struct((-F.col("similarity")).alias("distance"), "lines", "paragraph", "family", "probability", "similarity")
+    rows = found.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(hit)).alias("hits"))
+    rows = rows.withColumn("single", F.expr("filter(hits, h -> h.lines = 1)")).withColumn("wrapped", F.expr("filter(hits, h -> h.lines > 1)"))
+    whole = f"exists(wrapped, w -> {overlap('w', 'h')} and w.similarity > h.similarity and not exists(single, o -> {overlap('w', 'o')} and o.family = w.family))"
+    rows = rows.withColumn("single", F.expr(f"filter(single, h -> not {whole})"))
+    chosen = F.expr(f"aggregate(wrapped, single, (kept, w) -> if(exists(kept, k -> {overlap('k', 'w')}), kept, array_append(kept, w)))")
+    return rows.select("doc_id", F.explode(chosen).alias("hit")).select("doc_id", "hit.paragraph", "hit.family", "hit.probability", "hit.similarity")
+
+
 def find_licenses(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> DataFrame:
     """Licence notices in every whole text of `docs` (columns doc_id and text).
 
-    Returns one row per paragraph with a confirmed notice: doc_id, paragraph (its
-    number among the text's lines, from 0), family, probability and similarity. Null
+    Returns one row per confirmed notice: doc_id, paragraph (the number of its first
+    line, or of the window of lines that shows it best, from 0), family, probability and similarity. Null
     and empty texts have none; repeated rows are reported alike; other columns are
     ignored."""
     model, families, active, least = train(docs, sample)
@@ -173,6 +202,7 @@ def find_licenses(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> DataFrame
         return paragraphs(docs).select("doc_id", "paragraph", F.lit("").alias("family"), F.lit(0.0).alias("probability"), F.lit(0.0).alias("similarity")).limit(0)
     pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, needed)) + r")(?![\p{L}\p{N}])"
     worth = paragraphs(docs.where(F.col("text").rlike(pattern))).where(F.col("text").rlike(pattern))
-    scored = _scored(model, worth.select("doc_id", "paragraph", _terms(F.col("text")).alias("terms")), families)
+    scored = _scored(model, worth.select("row", "doc_id", "paragraph", "lines", _terms(F.col("text")).alias("terms")), families)
     found = scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least)).withColumn("similarity", _similarity(families))
-    return found.where(F.col("similarity") >= LEAST_SIMILARITY).select("doc_id", "paragraph", "family", "probability", "similarity")
+    found = found.where(F.col("similarity") >= LEAST_SIMILARITY).select("row", "doc_id", "paragraph", "lines", "family", "probability", "similarity")
+    return _distinct_notices(materialize(found))
