@@ -50,6 +50,15 @@ def test_unmarked_boilerplate_goes_and_shared_passages_of_articles_stay(spark):
     assert html_extract.extract(pages.limit(0)).count() == 0
 
 
+def test_copied_articles_are_found_beside_unique_text(spark):
+    rng = random.Random(5)
+    copied = sentence(rng, 60)
+    pages = [(k, f"http://news.test/{k}", f"<div>{sentence(rng, 12)}</div><article><p>{copied}</p></article>") for k in range(2)]
+    pages += [(k, f"http://wire.test/{k}", f"<div>{sentence(rng, 12)}</div><article><p>{copied}</p></article>") for k in range(2, 12)]
+    found = html_extract.extract(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == [copied] * 12
+
+
 def test_hosts_paths_and_rules(spark):
     urls = {
         "http://Example.com/en/a?b#c": ("example.com", "/en/a", "example.com/en/", "block"),
