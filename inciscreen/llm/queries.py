@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inciscreen.llm import bpe, cotraining, decontamination, embedding_dedup, html_extract, language, licenses, secrets, simhash, url_filter
+from inciscreen.llm import bpe, centroids, cotraining, decontamination, embedding_dedup, html_extract, language, licenses, line_dedup, phrases, secrets, simhash, url_filter
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster, distances and centroid digest of every embedding."""
+    found = centroids.cluster(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases whose words keep together, per language of the documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts of every document and a digest of the lines that it keeps."""
+    found = line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "most_documents")
