@@ -141,12 +141,16 @@ def explode_skincare_ingredients(skincare: DataFrame) -> DataFrame:
     return rows.select(*SKINCARE_ROW_COLUMNS)
 
 
-def skincare_dropped_listings(skincare: DataFrame) -> DataFrame:
-    """Quarantine: skincare listings that yield no ingredient row at all."""
+def skincare_drop_reason() -> Column:
+    """Why a skincare listing yields no ingredient row, null if it yields some."""
     tokens = F.transform(skincare_tokens("Ingredients"), lambda t: F.regexp_replace(t, r"\.\z", ""))
     only_visit = (F.size(tokens) > 0) & F.forall(tokens, lambda t: t.startswith("VISIT"))
-    reason = F.when(is_redirect("Ingredients"), "redirect_text").when(only_visit, "only_visit_tokens")
-    return skincare.select("src_order", "Brand", "Name", reason.alias("reason")).filter(
+    return F.when(is_redirect("Ingredients"), "redirect_text").when(only_visit, "only_visit_tokens")
+
+
+def skincare_dropped_listings(skincare: DataFrame) -> DataFrame:
+    """Quarantine: skincare listings that yield no ingredient row at all."""
+    return skincare.select("src_order", "Brand", "Name", skincare_drop_reason().alias("reason")).filter(
         F.col("reason").isNotNull()
     )
 
