@@ -113,23 +113,15 @@ def _mean(low: str, high: str, total: Column, count: Column) -> Column:
     return F.when(F.min(low) == F.max(high), F.min(low)).otherwise(F.try_divide(total, count))
 
 
-def rollup_retail(flagged: DataFrame) -> DataFrame:
-    """One row per product_id from flagged retail ingredient rows, before the
-    percent-of-maximum columns (see `retail_product_table`).
-
-    Text, price and saves take the first non-null value in (src_order,
-    position) order; rating is the mean over rows; reviews the sum over rows
-    (reviews x tokens, 0 if all null) and `reviews_per_product` the first
-    non-null value; counts are occurrences.
-
-    Every listing attribute is the same on all rows of the listing, so the
-    token rows are first folded into one row per listing by a hash aggregate
-    keyed by the listing and its attributes, with only numeric buffers (the
-    rows of a listing sit together in one partition, so this combines before
-    any shuffle). Only listing rows reach the product aggregate, whose
-    "first" values keep text buffers.
-    """
-    listings = (
+def fold_retail_listings(flagged: DataFrame, *more: Column) -> DataFrame:
+    """One row per retail listing from its flagged ingredient rows: attributes, number
+    of rows and of flagged ones, and the aggregates `more`.
+
+    Every listing attribute is the same on all rows of the listing, so this is a
+    hash aggregate keyed by the listing and its attributes, with only numeric
+    buffers (the rows of a listing sit together in one partition, so this combines
+    before any shuffle)."""
+    return (
         flagged.filter(F.col("product_id").isNotNull())
         .groupBy(
             "product_id", "src_order", "product_name", "brand_name", "product_type", "price_usd",
@@ -139,8 +131,21 @@ def rollup_retail(flagged: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_n"),
             F.sum("restricted_ingredient").alias("_r"),
             F.sum("cmr").alias("_c"),
+            *more,
         )
     )
+
+
+def rollup_retail_listings(listings: DataFrame) -> DataFrame:
+    """One row per product_id from folded listings, before the percent-of-maximum
+    columns (see `retail_product_table`).
+
+    Text, price and saves take the first non-null value in (src_order,
+    position) order; rating is the mean over rows; reviews the sum over rows
+    (reviews x tokens, 0 if all null) and `reviews_per_product` the first
+    non-null value; counts are occurrences. Only listing rows reach this
+    aggregate, whose "first" values keep text buffers.
+    """
     order = F.col("src_order")
     rated_rows = F.when(F.col("rating").isNotNull(), F.col("_n"))
     agg = listings.groupBy("product_id").agg(
@@ -158,6 +163,11 @@ def rollup_retail(flagged: DataFrame) -> DataFrame:
     return _with_flags(agg)
 
 
+def rollup_retail(flagged: DataFrame) -> DataFrame:
+    """One row per product_id from flagged retail ingredient rows."""
+    return rollup_retail_listings(fold_retail_listings(flagged))
+
+
 def rollup_skincare(flagged: DataFrame) -> DataFrame:
     """One row per (brand, name), compared exactly; listings sharing both
     merge and their counts add. Type and price take the first non-null value,

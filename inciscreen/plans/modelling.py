@@ -13,6 +13,7 @@ import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,7 +176,9 @@ def load_linear_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = os.path.join(out_dir, "linear_model")
     try:
         return PipelineModel.load(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         save_linear_model(RatingData(spark, data_dir), out_dir)
         return PipelineModel.load(path)
 

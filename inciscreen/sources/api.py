@@ -14,6 +14,7 @@ the result is checkpointed, as the stop pages and the products both need it.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ PRODUCT_FIELDS = (
 )
 PRODUCT_COLUMNS = ("scan_id", "page", "position") + tuple(o for o, _ in PRODUCT_FIELDS) + ("source",)
 
+_HALF_PAIR = re.compile("[\ud800-\udfff]")
 _ITEM = pa.struct([("position", pa.int32()), *((out, pa.string()) for out, _ in PRODUCT_FIELDS)])
 _PAGE_SCHEMA = (
     "scan_id bigint, page int, fetched_at timestamp, response_id bigint, status string, valid boolean, items int, products array<struct<position: int, "
@@ -56,11 +58,19 @@ def _reject(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
+def _whole(text: str) -> int | _Fraction:
+    """An integer; Python refuses to read very long ones, which keep their text."""
+    return int(text) if len(text) < 4000 else _Fraction(text)
+
+
 def _text(value) -> str | None:
-    """A JSON value as text: strings as they are, numbers as spelt, null as null."""
-    if value is None or isinstance(value, str):
-        return value
-    return value.text if isinstance(value, _Fraction) else json.dumps(value, ensure_ascii=False)
+    """A JSON value as text: strings as they are, numbers as spelt, null as null. Half
+    of a surrogate pair, as cut texts end in, is no character and becomes U+FFFD."""
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = value.text if isinstance(value, _Fraction) else json.dumps(value, ensure_ascii=False)
+    return _HALF_PAIR.sub("\ufffd", value)
 
 
 def parse_body(body: str | None) -> tuple[bool, int, list[dict]]:
@@ -68,7 +78,7 @@ def parse_body(body: str | None) -> tuple[bool, int, list[dict]]:
     objects with their positions). Elements that are no objects give no product; a
     missing key gives the empty string, an explicit null gives null."""
     try:
-        page = json.loads(body, parse_float=_Fraction, parse_constant=_reject)
+        page = json.loads(body, parse_float=_Fraction, parse_int=_whole, parse_constant=_reject)
     except (TypeError, ValueError, RecursionError):
         return False, 0, []
     found = page.get("products") if isinstance(page, dict) else None

@@ -153,6 +153,9 @@ def test_search_bodies():
     assert api.parse_body('{"products": [{"code": "q"}]} trailing') == (False, 0, [])
     assert api.parse_body('{"products": [NaN]}') == (False, 0, [])
     assert api.parse_body(None) == (False, 0, [])
+    # half an emoji, as left by a cut text, and a number that Python refuses to read
+    assert rows(r'{"products": [{"product_name": "\ud83d cut \ud83d\ude00", "code": %s}]}' % ("9" * 5000)) == [(0, "\ufffd cut \U0001f600", "9" * 5000)]
+    assert rows(r'{"products": [{"product_name": ["\ude00"], "code": 1}]}') == [(0, '["\ufffd"]', "1")]
     assert api.parse_body("[]") == api.parse_body('{"products": {}}') == (True, 0, [])
 
 
