@@ -2,18 +2,19 @@
 
 A sparse logistic regression over word pairs and words learns the notices below
 against ordinary paragraphs of the corpus and against talk about licences that
-grants none; the last two form the class `unknown`. Its L1 penalty leaves few
-active terms, and a paragraph without any of them can only be unknown, so one
-regular expression finds the paragraphs worth scoring. The probability from which
+grants none; the last two form the class `unknown`. The probability from which
 a family counts is calibrated on held-out ordinary paragraphs, and a prediction
-stands only if the paragraph also resembles one of the family's notices. Notices may
-be wrapped, so neighbouring lines are judged together as well as each on its own.
+stands only if the paragraph also holds half of the terms of one of the family's
+notices. Whatever half that is, it meets any other choice of more than half of the
+terms, so one regular expression over each notice's rarest terms finds all texts worth
+scoring. Notices may be wrapped, so neighbouring lines are judged together as well as
+each on its own.
 Everything runs as DataFrame functions and Spark ML models.
 """
 
 from __future__ import annotations
 
-import re
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -92,10 +93,10 @@ SAMPLE_PARAGRAPHS = 4000
 #: Partitions of the training rows. They are few, and every step of the fit is a job over all of them.
 TRAINING_PARTITIONS = 4
 LEAST_SIMILARITY = 0.5
-#: Numbers of neighbouring lines that are judged together.
-WINDOW_LINES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
 #: A window takes in another line while it has fewer characters than this: twice the longest notice.
 WINDOW_CHARS = 2 * max(len(text) for texts in NOTICES.values() for text in texts)
+#: Numbers of neighbouring lines that are judged together: 1, 2, 3, 4, 6, 8, 12, ... up to more than fit.
+WINDOW_LINES = tuple(sorted({k << n for k in (2, 3) for n in range(WINDOW_CHARS.bit_length())} | {1}))
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def ordinary_paragraphs(docs: DataFrame, count: int) -> DataFrame:
 def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS):
     """Fit the classifier on the notices and about `sample` ordinary paragraphs.
 
-    Returns the model, its families in label order, the active terms and the
-    calibrated probability."""
+    Returns the model, its families in label order, the calibrated probability and a
+    pattern that every text with a notice matches."""
     spark = docs.sparkSession
     families = list(NOTICES)
     notices = spark.createDataFrame([(text, float(k)) for k, name in enumerate(families) for text in NOTICES[name]], "text string, label double")
@@ -151,11 +152,31 @@ def train(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS):
     vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=4, vocabSize=1 << 15)
     classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=2e-3, maxIter=60, weightCol="weight")
     model = Pipeline(stages=[vocabulary, classifier]).fit(rows)
-    weights = model.stages[1].coefficientMatrix.toArray()
-    active = [term for term, used in zip(model.stages[0].vocabulary, abs(weights).max(axis=0) > 1e-6) if used]
     held_out = plain.where("half = 1").select(_terms(F.col("text")).alias("terms"))
     false_alarm = _scored(model, held_out, families).where(F.col("family") != UNKNOWN).agg(F.max("probability")).first()[0] or 0.0
-    return model, families, active, min(0.95, max(0.5, false_alarm))
+    return model, families, min(0.95, max(0.5, false_alarm)), _needed_terms(notices.where(F.col("label") != families.index(UNKNOWN)), plain)
+
+
+def _needed_terms(notices: DataFrame, plain: DataFrame) -> str:
+    """Pattern of the terms of which every paragraph that resembles a notice holds one:
+    so many of each notice's terms, the rarest in ordinary paragraphs first, that the
+    others are too few for the least similarity. It is meant for lower-cased text."""
+    wanted = [r.terms for r in notices.select(_terms(F.col("text")).alias("terms")).collect()]
+    listed = sorted({term for terms in wanted for term in terms})
+    seen = plain.select(F.explode(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, listed)))).alias("term")).groupBy("term").count()
+    common = {r.term: r["count"] for r in seen.collect()}
+    needed = set()
+    for terms in wanted:
+        rarest = sorted(terms, key=lambda t: (common.get(t, 0), -len(t), t))
+        needed |= set(rarest[: len(terms) - math.ceil(LEAST_SIMILARITY * len(terms)) + 1])
+    # pairs by their first word, so that most words of a text are compared once
+    follows: dict[str, set[str]] = {}
+    for term in needed:
+        first, _, second = term.partition(" ")
+        follows.setdefault(first, set()).add(second)
+    gap, end = r"[^\p{L}\p{N}]+", r"(?![\p{L}\p{N}])"
+    parts = [first + end if "" in seconds else f"{first}{gap}(?:{'|'.join(sorted(seconds))}){end}" for first, seconds in sorted(follows.items())]
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(parts)})"
 
 
 def _scored(model, rows: DataFrame, families: list[str]) -> DataFrame:
@@ -195,13 +216,9 @@ def find_licenses(docs: DataFrame, sample: int = SAMPLE_PARAGRAPHS) -> DataFrame
     line, or of the window of lines that shows it best, from 0), family, probability and similarity. Null
     and empty texts have none; repeated rows are reported alike; other columns are
     ignored."""
-    model, families, active, least = train(docs, sample)
-    # the longest word of each active term: a paragraph without any has no active term
-    needed = sorted({max(term.split(), key=len) for term in active})
-    if not needed:
-        return paragraphs(docs).select("doc_id", "paragraph", F.lit("").alias("family"), F.lit(0.0).alias("probability"), F.lit(0.0).alias("similarity")).limit(0)
-    pattern = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(map(re.escape, needed)) + r")(?![\p{L}\p{N}])"
-    worth = paragraphs(docs.where(F.col("text").rlike(pattern))).where(F.col("text").rlike(pattern))
+    model, families, least, needed = train(docs, sample)
+    resembles = F.lower("text").rlike(needed)
+    worth = paragraphs(docs.where(resembles)).where(resembles)
     scored = _scored(model, worth.select("row", "doc_id", "paragraph", "lines", _terms(F.col("text")).alias("terms")), families)
     found = scored.where((F.col("family") != UNKNOWN) & (F.col("probability") >= least)).withColumn("similarity", _similarity(families))
     found = found.where(F.col("similarity") >= LEAST_SIMILARITY).select("row", "doc_id", "paragraph", "lines", "family", "probability", "similarity")
