@@ -1,7 +1,9 @@
 """Operators on web pages, and the corpus pipeline. Pages are made up for the tests."""
 
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,6 +52,37 @@ def test_unmarked_boilerplate_goes_and_shared_passages_of_articles_stay(spark):
     assert html_extract.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("source,expected", [
+    ("<p title=Bob's>First part</p><p>it's second</p><p>third</p>", "First part it's second third"),
+    ("<div class='content has-sidebar share-enabled'><article><p>Text</p><section class=related-work>More</section></article></div>", "Text More"),
+    ("<form class='page'><div class=sidebar>No</div><article>Yes <span class=ad>no</span> and yes</article></form>", "Yes and yes"),
+    ("<article>Text</article><ol class=comment-list><li><article>A reader's view</article></li></ol>", "Text"),
+    ("<article><p title = 'a > b' lang=de>One</p> 1 < 2 <b", "One 1 < 2 <b"),
+])
+def test_single_pages(source, expected):
+    page = html_extract.Page(source)
+    assert html_extract.main_texts([(page.blocks, page.owners, page.parents, page.articles)]) == [expected]
+
+
+def test_unclosed_tags_take_linear_time():
+    start = time.perf_counter()
+    for source in ("<a " * 300_000, "<a " * 300_000 + ">", "<a ='" * 200_000, "<! " * 300_000):
+        html_extract.Page(source)
+    assert time.perf_counter() - start < 20
+
+
+def test_repeated_runs_decide_on_unmarked_pages(spark, monkeypatch):
+    rng = random.Random(9)
+    banner = sentence(rng, 20)
+    bodies = [sentence(rng, 40) for _ in range(6)]
+    rows = [(k, "http://a.test/", f"<div><p>{banner}</p><p>{body}</p></div>") for k, body in enumerate(bodies)]
+    parsed = [html_extract.Page(r[2]) for r in rows]
+    texts = lambda: html_extract.main_texts([(p.blocks, p.owners, p.parents, p.articles) for p in parsed])
+    assert texts() == bodies
+    monkeypatch.setattr(html_extract, "repeats", lambda words, *_: words * 0)
+    assert texts() != bodies
+
+
 def test_copied_articles_are_found_beside_unique_text(spark):
     rng = random.Random(5)
     copied = sentence(rng, 60)
