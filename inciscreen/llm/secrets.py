@@ -23,19 +23,22 @@ KINDS = (
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
 SHORTEST = 16
+#: Long candidates are searched in pieces of this length, each with the start of the next.
+PIECE = 256
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}"
 #: Least entropy of a window by its length, in bits per character: digits and a-f, one letter case with digits, all others.
 #: Candidates too short for the long window get the short one; 99 % of random strings of 16 characters reach its limits.
 ENTROPY = {24: {"hex": 3.0, "single_case": 3.5, "mixed": 3.9}, SHORTEST: {"hex": 2.65, "single_case": 3.12, "mixed": 3.32}}
-#: A word, also in camel case or with a number at its end, or a number.
-_WORD = r"([A-Z]?[a-z]{2,}([A-Z][a-z]+)*[0-9]{0,8}|[A-Z]{2,}|[A-Za-z]|[0-9]+)"
+#: A word, also in camel case or with a number at its end, or a number. Loops are possessive, as others
+#: recurse for each word and overflow the stack on long candidates.
+_WORD = r"(?:[A-Z]?[a-z]{2,}+(?:[A-Z][a-z]++)*+[0-9]{0,8}+|[A-Z]{2,}+|[A-Za-z]|[0-9]++)(?=[-_=+/]|$)"
 #: Random-looking strings that are no secrets: ids in 8-4-4-4-12 form, placeholders, alphabets, paths and other words joined by marks.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|(?i:example|sample|dummy|placeholder|changeme|redacted|your[_-])"
     r"|(?i:abcdefgh|0123456|1234567)"
-    rf"|^[-_=+/]*{_WORD}([-_=+/]+{_WORD})*[-_=+/]*$"
-    r"|^([A-Za-z]+|[0-9]+)([-_=+/]+([A-Za-z]+|[0-9]+))+$"
+    rf"|^[-_=+/]*+{_WORD}(?:[-_=+/]++{_WORD})*+[-_=+/]*+$"
+    r"|^(?:[A-Za-z]++|[0-9]++)(?:[-_=+/]++(?:[A-Za-z]++|[0-9]++))++$"
 )
 
 
@@ -83,6 +86,16 @@ def _peak_entropy(s: str, window: int) -> str:
         w -> {math.log2(window)!r}D - w.least / {window})"""
 
 
+def _reaches(s: str, window: int, limit: str) -> str:
+    """Whether any window of `s` reaches the limit. Pieces overlap by a window less one
+    character, so each window lies whole in one of them and time grows with the length."""
+    pieces = f"regexp_extract_all({s}, '.{{1,{PIECE}}}', 0)"
+    overlapping = f"transform(array({pieces}), p -> transform(p, (x, k) -> concat(x, coalesce(left(get(p, k + 1), {window - 1}), ''))))[0]"
+    # entropy is at most the logarithm of the number of different characters
+    possible = f"log2(size(array_distinct(split(piece, '')))) + 1e-9 >= {limit}"
+    return f"exists({overlapping}, piece -> {possible} and {_peak_entropy('piece', window)} >= {limit})"
+
+
 def _random(s: str) -> str:
     """Whether a candidate is a random string by its class's limit."""
     allowed = ALLOWED.replace("\\", "\\\\")
@@ -90,7 +103,7 @@ def _random(s: str) -> str:
     for window, limits in ENTROPY.items():
         limit = f"""case when {s} rlike '^([0-9a-f]+|[0-9A-F]+)$' then {limits['hex']}D
           when {s} rlike '^([^A-Z]+|[^a-z]+)$' then {limits['single_case']}D else {limits['mixed']}D end"""
-        reached.append(f"when length({s}) >= {window} then {_peak_entropy(s, window)} >= {limit}")
+        reached.append(f"when length({s}) >= {window} then {_reaches(s, window, limit)}")
     return f"if({s} rlike '[0-9]' and {s} rlike '[A-Za-z]' and not {s} rlike '{allowed}', case {' '.join(reached)} else false end, false)"
 
 
