@@ -98,12 +98,16 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_rows: int
     component_id (smallest vec_id reachable by links) and kept (vec_id =
     component_id). Vectors that are null, empty or zero, or hold null or non-finite
     components, link with nothing, and vectors of different length never link.
-    Rows with repeated ids are compared like any others."""
+    Rows with repeated ids are compared like any others. A null vec_id never names a
+    component, so one of such rows only has a null component_id. An empty table gives
+    no rows."""
     rows = spread(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector")))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = materialize(rows.select("vec_id", F.when(usable, F.col("vector")).alias("vector")))
-    distinct = materialize(rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    distinct = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    # ids may be missing or shared by unlike vectors, so each distinct vector gets a number
+    distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
     blocks = max(1, -(-distinct.count() // block_rows))
     own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     placed = distinct.withColumn("size", F.size("vector")).withColumn("own", own)
@@ -114,7 +118,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.9, block_rows: int
     counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("a != b").select("a", "b"))
     known = distinct.join(counts, F.col("id") == F.col("a"), "left").join(groups, F.col("id") == F.col("node"), "left")
-    known = materialize(known.select(F.col("vector").alias("same"), (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("group")))
+    known = materialize(known.select(F.col("vector").alias("same"), "first_id", (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("group")))
+    names = known.groupBy(F.col("group").alias("named")).agg(F.min("first_id").alias("component_id"))
+    known = known.join(names, F.col("group") == F.col("named")).select("same", "n_links", "component_id")
     out = rows.join(known, rows["vector"] == known["same"], "left")
-    component = F.coalesce("group", "vec_id")
+    component = F.when(F.col("same").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))

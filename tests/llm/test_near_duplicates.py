@@ -59,6 +59,12 @@ def test_embedding_links_equal_brute_force(spark, block_rows):
         assert found[i].kept == (expected[i] == i)
 
 
+def test_vectors_with_missing_and_shared_ids(spark):
+    rows = [(5, [1.0, 0.0]), (5, [0.0, 1.0]), (None, [0.0, 2.0]), (None, [-1.0, 0.0]), (None, None), (3, [1.0, 0.1])]
+    found = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(5, 1, 3, False), (3, 1, 3, True), (5, 1, 5, True), (None, 1, 5, False), (None, 0, None, True), (None, 0, None, True)], key=str)
+
+
 def test_quantisation_bound_holds():
     rng = np.random.default_rng(1)
     unit = rng.normal(size=(200, 70))
