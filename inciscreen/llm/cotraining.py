@@ -1,8 +1,9 @@
 """Document quality by co-training two classifiers.
 
 One classifier sees only what the text is made of, the other only what is known
-about the page: its source, language and length. In each round either one labels
-the unlabelled documents it is surest of, and the other learns from them. The two
+about the page: its source, language and length. In each round either one scores all
+unlabelled documents and labels those it is surest of, and the other learns from
+them. The two
 final scores are calibrated and combined on labelled documents that neither was
 trained on, and all documents are scored.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from inciscreen.llm.common import broadcast_small, slices
 from inciscreen.settings import materialize, spread
 
-#: Labelled and unlabelled documents that the classifiers are fitted on.
+#: Most labelled documents, and most documents labelled by the other classifier, that one is fitted on.
 SAMPLE = 20_000
 ROUNDS = 2
 #: Partitions of the training sample. It is small, and every step of a fit is a job over all of them.
@@ -64,7 +65,7 @@ def views(docs: DataFrame) -> DataFrame:
 
 
 def _fit(rows: DataFrame, features: str, label: str):
-    return LogisticRegression(featuresCol=features, labelCol=label, regParam=1e-3, maxIter=30, rawPredictionCol="raw", probabilityCol="chance", predictionCol="guess").fit(rows.where(f"{label} is not null"))
+    return LogisticRegression(featuresCol=features, labelCol=label, regParam=1e-3, maxIter=30, rawPredictionCol="raw", probabilityCol="chance", predictionCol="guess").fit(rows)
 
 
 def _margin(model, rows: DataFrame, view: str) -> DataFrame:
@@ -76,48 +77,49 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, roun
     """Chance that each row of `docs` (doc_id, text, source, lang) is of good quality.
 
     `labels` has doc_id and quality (1 good, 0 bad; nulls are ignored; if an id has
-    several, the lowest holds). About `sample` labelled and as many unlabelled
-    documents are picked by hash for training; every document is scored.
+    several, the lowest holds). A classifier is fitted on at most about `sample`
+    labelled documents and as many that the other one labelled, picked by hash; which
+    documents are surest is told from all of them, and every document is scored.
 
     Returns doc_id, text_score, page_score (either view alone), quality (both
     combined) and kept (quality of one half or more). Nulls in any column and empty
-    texts are scored like other values; repeated rows are scored alike. If either
-    label is missing, the scores are null and all rows are kept."""
-    marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")).withColumnRenamed("doc_id", "marked")
-    marks = materialize(marks)
-    seen = marks.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if seen[1] in (0, seen[0]):
+    texts are scored like other values; repeated rows are scored alike; other columns
+    are ignored. If no document has either of the labels, as in an empty table, the
+    scores are null and all rows are kept."""
+    marks = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("marked")).agg(F.min("quality").cast("double").alias("label"))
+    rows = views(docs)
+    rows = materialize(rows.join(broadcast_small(materialize(marks)), F.col("doc_id") == F.col("marked"), "left").drop("marked"))
+    total, labelled, good = rows.agg(F.count("*"), F.count("label"), F.count_if(F.col("label") == 1)).first()
+    if good in (0, labelled):
         nothing = F.lit(None).cast("double")
-        return docs.select(F.col("doc_id").cast("long"), nothing.alias("text_score"), nothing.alias("page_score"), nothing.alias("quality"), F.lit(True).alias("kept"))
-    ids = docs.select(F.col("doc_id").alias("id")).join(marks, F.col("id") == F.col("marked"), "left").select("id", "label")
-    total = docs.count()
-    share = F.when(F.col("label").isNotNull(), min(1.0, sample / seen[0])).otherwise(min(1.0, sample / max(1, total - seen[0])))
-    # about twice `sample` ids; joining them by broadcast leaves the texts where they are
-    chosen = broadcast_small(materialize(ids.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000).distinct()))
-    pool = views(docs.join(chosen.select("id"), F.col("doc_id") == F.col("id"), "left_semi")).join(chosen, F.col("doc_id") == F.col("id"))
+        return rows.select("doc_id", nothing.alias("text_score"), nothing.alias("page_score"), nothing.alias("quality"), F.lit(True).alias("kept"))
+
+    def picked(some: DataFrame, count: float) -> DataFrame:
+        share = min(1.0, sample / max(1.0, count))
+        return materialize(some.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).repartition(TRAINING_PARTITIONS))
+
+    known = picked(rows.where("label is not null"), labelled)
     # a third of the labelled documents is kept for calibration
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0
-    pool = pool.select("doc_id", "text_view", "page_view", "label", (F.col("label").isNotNull() & held).alias("held"))
-    pool = materialize(pool.repartition(TRAINING_PARTITIONS))
-    training = pool.where("not held").select("doc_id", "text_view", "page_view", *(F.col("label").alias(f"{v}_label") for v in VIEWS))
-    models = {v: _fit(training, f"{v}_view", f"{v}_label") for v in VIEWS}
-    for _ in range(rounds):
+    own = known.where(~F.coalesce(held, F.lit(False)))
+    if own.select("label").distinct().count() < 2:
+        own = known
+    models = {v: _fit(own, f"{v}_view", "label") for v in VIEWS}
+    free = rows.where("label is null")
+    for _ in range(rounds if total > labelled else 0):
         for view, other in (VIEWS, VIEWS[::-1]):
-            scored = _margin(models[view], training, view)
-            free = scored.where(f"{other}_label is null")
-            low, high = free.approxQuantile(f"{view}_margin", [CONFIDENT_SHARE / 2, 1 - CONFIDENT_SHARE / 2], 0.005) or (None, None)
-            if low is None:
-                continue
+            scored = _margin(models[view], free, view)
+            low, high = scored.approxQuantile(f"{view}_margin", [CONFIDENT_SHARE / 2, 1 - CONFIDENT_SHARE / 2], 0.005)
             margin = F.col(f"{view}_margin")
             guess = F.when((margin <= low) & (margin < 0), 0.0).when((margin >= high) & (margin > 0), 1.0)
-            training = materialize(scored.withColumn(f"{other}_label", F.coalesce(f"{other}_label", guess)).drop(f"{view}_margin"))
-            models[other] = _fit(training, f"{other}_view", f"{other}_label")
+            sure = scored.withColumn("label", guess).where("label is not null").select(*rows.columns)
+            models[other] = _fit(own.union(picked(sure, CONFIDENT_SHARE * (total - labelled))), f"{other}_view", "label")
     both = VectorAssembler(inputCols=[f"{v}_margin" for v in VIEWS], outputCol="margins")
-    score = lambda rows: both.transform(_margin(models["page"], _margin(models["text"], rows, "text"), "page"))
-    calibrated = pool.where("held")
+    score = lambda some: both.transform(_margin(models["page"], _margin(models["text"], some, "text"), "page"))
+    calibrated = known.where(held)
     if calibrated.select("label").distinct().count() < 2:
-        calibrated = pool.where("label is not null")
+        calibrated = known
     final = _fit(score(calibrated), "margins", "label")
     chance = lambda v: 1 / (1 + F.exp(-F.col(f"{v}_margin")))
-    out = _margin(final, score(views(docs)), "both")
+    out = _margin(final, score(rows), "both")
     return out.select("doc_id", chance("text").alias("text_score"), chance("page").alias("page_score"), chance("both").alias("quality"), (F.col("both_margin") >= 0).alias("kept"))
