@@ -5,7 +5,8 @@ Every word starts one gram of the longest length; past the end of a piece of tex
 is filled up with end marks. Equal grams are the edges of a graph whose nodes are
 the overlaps between them, weighted by how often they occur. A shorter phrase occurs
 as often as edges leave its node, those that run into the end of a piece included, so
-only the longest grams are counted in the corpus. A node that passes its whole flow
+only the longest grams are counted in the corpus. Words too rare for any phrase end
+a piece as well, which keeps most grams that occur once out of the graph. A node that passes its whole flow
 on to one edge lies on a path without branches; it is compacted into that edge,
 whose phrase says the same and more. Words are numbers until the end, when the texts
 give the names of the frequent ones.
@@ -33,7 +34,12 @@ GAPS = BREAKS.copy()
 GAPS[[*b" \t"]] = True
 UNKNOWN_LANGUAGE = "und"
 #: Words whose grams are counted together before they are shuffled.
-SLICE_WORDS = 1 << 21
+SLICE_WORDS = 1 << 19
+#: Size of the filter for frequent words, a power of two. Rare words that pass it cost time only.
+FILTER_BITS = 1 << 25
+#: Edges of nodes that only hold words among the HOT_WORDS commonest are dealt to SALTS groups.
+HOT_WORDS = 256
+SALTS = 64
 #: Parts of a language that are ranked on their own first.
 RANK_PARTS = 64
 
@@ -80,64 +86,90 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select("text", F.col("lang").cast("string").alias("lang")))
 
 
-def _edges(docs: DataFrame, length: int) -> DataFrame:
-    """Grams w1, w2, ... of each slice of texts with their counts n. A language's own
-    number stands for all of its words."""
+def frequent_words(docs: DataFrame, least: int) -> DataFrame:
+    """(id, lang, word, n) of the words that occur at least `least` times, and of
+    the languages, which have no word and count all of their words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 0):
+            words = Words(batch.column(0), batch.column(1))
+            ids, first, counts = np.unique(words.ids, return_index=True, return_counts=True)
+            data = words.data.tobytes()
+            texts = [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+            langs = [words.languages[k] for k in words.language[first].tolist()] + words.languages
+            known = np.concatenate([ids, words.language_ids]).view(np.int64)
+            totals = np.bincount(words.language, minlength=len(words.languages))
+            columns = [pa.array(known), pa.array(langs, pa.string()), pa.array(texts + [None] * len(words.languages), pa.string()), pa.array(np.concatenate([counts, totals]))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "word", "n"])
+
+    found = _texts(docs).mapInArrow(run, "id long, lang string, word string, n long")
+    return found.groupBy("id", "lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _filter(words: DataFrame) -> np.ndarray:
+    """Bit map in which every frequent word sets the bit that its number falls on."""
+    bit = F.col("id").bitwiseAND(FILTER_BITS - 1)
+    masks = words.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(id & 63 as int)))").alias("mask")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    bits[masks["at"].to_numpy()] = masks["mask"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _edges(docs: DataFrame, length: int, hot: np.ndarray, frequent: np.ndarray) -> DataFrame:
+    """Grams w1, w2, ... of each slice of texts with their counts n. Words without a
+    bit in `frequent` end a piece. `salt` deals the edges of a node made up of `hot`
+    words (sorted numbers) to several groups."""
     names = [f"w{k + 1}" for k in range(length)]
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def counted(parts: list[Words]) -> pa.RecordBatch:
-        places, counts = count_grams(np.concatenate([p.ids for p in parts]), np.concatenate([p.last for p in parts]), length)
-        totals = [np.bincount(p.language, minlength=len(p.languages)) for p in parts]
-        places = [np.concatenate([place, *(p.language_ids if k == 0 else np.zeros(len(p.languages), np.uint64) for p in parts)]) for k, place in enumerate(places)]
-        return pa.RecordBatch.from_arrays([*(pa.array(p.view(np.int64)) for p in places), pa.array(np.concatenate([counts, *totals]))], [*names, "n"])
+    def cut(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        bit = words.ids & np.uint64(FILTER_BITS - 1)
+        kept = (shared.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+        last = words.last | ~np.append(kept[1:], False)
+        return words.ids[kept], last[kept]
+
+    def counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        places, counts = count_grams(*map(np.concatenate, zip(*parts)), length)
+        busy = np.logical_and.reduce([hot[np.searchsorted(hot, p).clip(max=len(hot) - 1)] == p for p in places[:-1]]) if len(hot) else np.zeros(len(counts), bool)
+        salt = np.where(busy, places[-1] % np.uint64(SALTS) + np.uint64(1), np.uint64(0)).astype(np.int32)
+        return pa.RecordBatch.from_arrays([*(pa.array(p.view(np.int64)) for p in places), pa.array(salt), pa.array(counts)], [*names, "salt", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in slices(batches, 0):
             words = Words(batch.column(0), batch.column(1))
-            del words.data
             if parts and size + len(words.ids) > SLICE_WORDS:
                 yield counted(parts)
                 parts, size = [], 0
-            parts.append(words)
+            parts.append(cut(words))
             size += len(words.ids)
         if parts:
             yield counted(parts)
 
-    return _texts(docs).mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"]))
+    return _texts(docs).mapInArrow(run, ", ".join(f"{name} long" for name in names) + ", salt int, n long")
 
 
-def phrase_counts(docs: DataFrame, length: int, least: int) -> DataFrame:
+def phrase_counts(docs: DataFrame, words: DataFrame, length: int, least: int) -> DataFrame:
     """(words, n) of every phrase of up to `length` words that occurs at least `least`
-    times, words being an array of numbers. Single words include the languages."""
+    times, its words being numbers. `words` counts the frequent words."""
     names = [f"w{k + 1}" for k in range(length)]
-    edges = _edges(docs, length).groupBy(*names).agg(F.sum("n").alias("n"))
-    # an edge adds to the flow of the nodes that it starts from; rare edges aren't needed beyond that
+    node, last = names[:-1], names[-1]
+    hot = words.where("word is not null").orderBy(F.desc("n"), "id").limit(HOT_WORDS).collect()
+    hot = np.sort(np.array([r.id for r in hot], np.int64).view(np.uint64))
+    # all edges of a node meet in one partition, so its flow needs no shuffle of its own
+    edges = _edges(docs, length, hot, _filter(words)).repartition(*node, "salt")
+    flows = edges.select(*node, "salt", "n", F.explode(F.array(F.col(last), F.lit(None).cast("long"))).alias(last))
+    flows = flows.groupBy(*node, "salt", last).agg(F.sum("n").alias("n"))
+    # shorter phrases that start like the node; flows of salted nodes are parts of the whole
     start = lambda size: F.struct(*(F.col(name) if k < size else F.lit(0).cast("long").alias(name) for k, name in enumerate(names)))
-    starts = [F.when((F.col(names[size - 1]) != 0) & (F.col("n") >= (least if size == length else 0)), start(size)) for size in range(1, length + 1)]
-    flows = edges.select(F.explode(F.array(*starts)).alias("at"), "n").where("at is not null").select("at.*", "n")
-    counts = flows.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    partial = (F.col("n") >= least) | (F.col("salt") > 0)
+    starts = [F.when(F.col(names[size - 1]) != 0, start(size)) for size in range(1, length - 1)] + [F.when((F.col(node[-1]) != 0) & partial, start(length - 1))]
+    shorter = F.when(F.col(last).isNull(), F.array(*starts)).when((F.col(last) != 0) & (F.col("n") >= least), F.array(start(length)))
+    counts = flows.select(F.explode(shorter).alias("at"), "n").where("at is not null").select("at.*", "n")
+    counts = counts.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return counts.select(F.filter(F.array(*names), lambda w: w != 0).alias("words"), "n")
 
 
-def _names(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(id, lang, word) of the words and languages in `wanted` (column id); a
-    language has no word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 0):
-            words = Words(batch.column(0), batch.column(1))
-            ids, first = np.unique(words.ids, return_index=True)
-            data = words.data.tobytes()
-            texts = [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            langs = [words.languages[k] for k in words.language[first].tolist()] + words.languages
-            known = np.concatenate([ids, words.language_ids]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(langs, pa.string()), pa.array(texts + [None] * len(words.languages), pa.string())], ["id", "lang", "word"])
-
-    found = _texts(docs).mapInArrow(run, "id long, lang string, word string")
-    return found.join(broadcast_small(wanted), "id", "left_semi").dropDuplicates(["id"])
-
-
 def _uncovered(counts: DataFrame, share: int) -> DataFrame:
     """Phrases of two or more words, without those that lie in a longer one which
     occurs at least `share` per cent as often; nodes of unbranched paths among them."""
@@ -187,13 +219,13 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, share: in
     of the language) and score. A null lang is `und`; null and empty texts have no
     words; repeated rows count each time; other columns are ignored. A table without
     frequent phrases gives no rows. Words are told apart by 64-bit hashes."""
-    counts = materialize(phrase_counts(docs, max_words, least))
-    names = materialize(_names(docs, counts.where("size(words) = 1").select(F.col("words")[0].alias("id"))))
+    names = materialize(frequent_words(docs, least))
+    counts = materialize(phrase_counts(docs, names, max_words, least))
     scored = _scored(_uncovered(counts, share), counts).select("*", F.posexplode("words").alias("at", "part"))
-    words = broadcast_small(names.where("word is not null").withColumnRenamed("lang", "language"))
+    words = broadcast_small(names.where("word is not null").select("id", F.col("lang").alias("language"), "word"))
     named = scored.join(words, F.col("part") == F.col("id")).groupBy("words", "a", "l", "r", "score").agg(
         F.min("language").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("spelt"))
     named = named.select("lang", F.array_join("spelt.word", " ").alias("phrase"), "a", "l", "r", "score")
-    sizes = names.where("word is null").join(counts, F.array("id") == F.col("words")).select(F.col("lang").alias("language"), "n")
-    found = _first(named, top).join(broadcast_small(materialize(sizes)), F.col("lang") == F.col("language"))
+    sizes = broadcast_small(names.where("word is null").select(F.col("lang").alias("language"), "n"))
+    found = _first(named, top).join(sizes, F.col("lang") == F.col("language"))
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
