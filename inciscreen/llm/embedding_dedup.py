@@ -35,24 +35,37 @@ def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes.astype(np.int8), scale, error + 1e-12
 
 
-def linked(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows of `a` and `b` have a cosine of at least `threshold`."""
-    norms = [np.linalg.norm(x, axis=1) for x in (a, b)]
-    (qa, sa, ea), (qb, sb, eb) = (quantise(x / n[:, None]) for x, n in zip((a, b), norms))
-    near = np.zeros((len(a), len(b)))
+class Quantised:
+    """Vectors with their norms, int8 codes, scales and errors."""
+
+    def __init__(self, vectors: np.ndarray):
+        norms = np.linalg.norm(vectors, axis=1)
+        self.parts = (vectors, norms, *quantise(vectors / norms[:, None]))
+
+    def rows(self, some) -> tuple[np.ndarray, ...]:
+        return tuple(part[some] for part in self.parts)
+
+
+def linked(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...], threshold: float) -> np.ndarray:
+    """Which rows of two quantised sets have a cosine of at least `threshold`."""
+    (a, na, qa, sa, ea), (b, nb, qb, sb, eb) = first, second
+    near: np.ndarray | float = 0.0
     for k in range(0, a.shape[1], EXACT_DIMENSIONS):
         part = slice(k, k + EXACT_DIMENSIONS)
-        near += qa[:, part].astype(np.float32) @ qb[:, part].astype(np.float32).T
-    near *= sa[:, None]
-    near *= sb
-    # |u.v - u'.v'| <= |u - u'| |v| + |u'| |v - v'|
-    bound = ea[:, None] + (1 + ea[:, None]) * eb
-    sure = near - bound >= threshold
-    rows, columns = np.nonzero((near + bound >= threshold) & ~sure)
+        product = qa[:, part].astype(np.float32) @ qb[:, part].astype(np.float32).T
+        near = near + product.astype(np.float64) if k else product
+    links = np.zeros((len(a), len(b)), bool)
+    # |u.v - u'.v'| <= |u - u'| |v| + |u'| |v - v'|; no pair under this product of codes can reach the threshold
+    least = np.floor((threshold - ea - (1 + ea) * eb.max()) / (sa * sb.max()))
+    rows, columns = np.nonzero(near >= least.astype(near.dtype)[:, None]) if (least > 0).all() else np.indices(links.shape).reshape(2, -1)
     for k in range(0, len(rows), PAIRS):
         i, j = rows[k : k + PAIRS], columns[k : k + PAIRS]
-        sure[i, j] = np.einsum("ij,ij->i", a[i], b[j]) / (norms[0][i] * norms[1][j]) >= threshold
-    return sure
+        value, bound = near[i, j] * sa[i] * sb[j], ea[i] + (1 + ea[i]) * eb[j]
+        links[i, j] = value - bound >= threshold
+        unsure = (value + bound >= threshold) & ~links[i, j]
+        i, j = i[unsure], j[unsure]
+        links[i, j] = np.einsum("ij,ij->i", a[i], b[j]) / (na[i] * nb[j]) >= threshold
+    return links
 
 
 def _forest(links: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
@@ -75,10 +88,12 @@ def _tile(threshold: float):
         vectors = values.flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
         alone = table["low"][0] == table["high"][0]
         other = first if alone else ~first
+        coded = Quantised(vectors)
+        others = coded.rows(other)
         out: list[tuple[int, int, int]] = []
         for start in range(0, int(first.sum()) if other.any() else 0, 512):
             some = np.flatnonzero(first)[start : start + 512]
-            links = linked(vectors[some], vectors[other], threshold)
+            links = linked(coded.rows(some), others, threshold)
             if alone:
                 links[np.arange(len(some)), start + np.arange(len(some))] = True
             out += [(i, i, n) for i, n in zip(ids[some].tolist(), (links @ copies[other]).tolist()) if n]
