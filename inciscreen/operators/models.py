@@ -14,8 +14,10 @@ the objectives below are converted to MLlib's `regParam` scale:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,6 +133,44 @@ def fold_column(df: DataFrame, k: int = 10, key: str = "product_id", seed: int =
     return ranked.withColumn("fold", F.pmod(F.col("_rank"), F.lit(k)).cast("int")).drop("_h", "_b", "_off", "_rank")
 
 
+def linear_fold_errors(folded: DataFrame, features: Sequence[str], label: str, k: int) -> list[float]:
+    """RMSE of each fold's rows under the least-squares model (with intercept) of all
+    other folds. `folded` has the features, the label and the row's `fold`.
+
+    One pass adds up the products of all pairs of columns per fold. The sums that a
+    fold is fitted on are those of all rows less its own, and its squared error
+    follows from its own sums, so no fit reads the rows again."""
+    columns = [*features, label]
+    stats = folded.agg(*(f(c) for c in columns for f in (F.avg, F.stddev_pop))).first()
+    means, spreads = np.array(stats[::2], float), np.array(stats[1::2], float)
+    spreads[~(spreads > 0)] = 1.0
+    size = len(columns) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((k, size, size))
+        for batch in batches:
+            fold = batch.column(0).to_numpy()
+            # a common scale keeps the sums well conditioned and leaves the predictions as they are
+            scaled = [(c.to_numpy(zero_copy_only=False) - m) / s for c, m, s in zip(batch.columns[1:], means, spreads)]
+            rows = np.column_stack([np.ones(len(fold)), *scaled])
+            for f in np.unique(fold):
+                sums[f] += rows[fold == f].T @ rows[fold == f]
+        at = np.indices(sums.shape).reshape(3, -1)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, at), pa.array(sums.ravel())], ["fold", "i", "j", "total"])
+
+    doubles = folded.select("fold", *(F.col(c).cast("double").alias(c) for c in columns))
+    found = doubles.mapInArrow(products, "fold long, i long, j long, total double").groupBy("fold", "i", "j").agg(F.sum("total").alias("total"))
+    own = np.zeros((k, size, size))
+    for r in found.collect():
+        own[r.fold, r.i, r.j] = r.total
+    errors = []
+    for fold in range(k):
+        rest = own.sum(axis=0) - own[fold]
+        weights = np.append(-np.linalg.lstsq(rest[:-1, :-1], rest[:-1, -1], rcond=None)[0], 1.0)
+        errors.append(float(np.sqrt(weights @ own[fold] @ weights / own[fold, 0, 0]) * spreads[-1]))
+    return errors
+
+
 def fold_summary(fold_rmse: DataFrame) -> DataFrame:
     """Per setting: the fold RMSEs in fold order with mean, population std,
     extremes and coefficient of variation."""

@@ -227,23 +227,22 @@ def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.residual_summary(predictions(RatingData(spark, data_dir), "linear"))
 
 
-def _fold_errors(rows: DataFrame, kind: str, setting: str, k: int) -> list[tuple]:
-    """RMSE of each fold's held-out rows for a model fitted on the others.
+def _linear_errors(rows: DataFrame, setting: str, k: int) -> list[tuple]:
+    folded = materialize(models.fold_column(rows, k))
+    return [(setting, fold, error) for fold, error in enumerate(models.linear_fold_errors(folded, feat.FEATURE_COLS, "rating", k))]
+
+
+def _forest_errors(rows: DataFrame, setting: str, k: int) -> list[tuple]:
+    """RMSE of each fold's held-out rows for a forest fitted on the others.
     The k fits are independent, so they are submitted from a small thread
     pool and run as concurrent Spark jobs."""
-    folded = materialize(models.fold_column(rows, k))
-    raw = feat.assembler(False)
+    folded = materialize(feat.assembler(False).transform(models.fold_column(rows, k)))
 
     def one(fold: int) -> tuple:
-        train = folded.filter(F.col("fold") != fold)
-        held = folded.filter(F.col("fold") == fold)
-        if kind == "linear":
-            pred = _predict(fit_linear_kind(train, "linear"), held)
-        else:
-            forest = models.forest_estimator().fit(raw.transform(train))
-            pred = forest.transform(raw.transform(held))
+        forest = models.forest_estimator().fit(folded.filter(F.col("fold") != fold))
         err = F.col("rating") - F.col("prediction")
-        return (setting, fold, float(pred.agg(F.sqrt(F.avg(err * err))).first()[0]))
+        held = forest.transform(folded.filter(F.col("fold") == fold))
+        return (setting, fold, float(held.agg(F.sqrt(F.avg(err * err))).first()[0]))
 
     with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
         return list(pool.map(one, range(k)))
@@ -254,9 +253,9 @@ def cross_validate_rating(spark: SparkSession, data_dir: str, k: int = FOLDS) ->
     of the linear model on all rows, with their spread."""
     data = RatingData(spark, data_dir)
     errors = []
-    errors += _fold_errors(data.train, "linear", "linear_train", k)
-    errors += _fold_errors(data.train, "forest", "forest_train", k)
-    errors += _fold_errors(data.data, "linear", "linear_all", k)
+    errors += _linear_errors(data.train, "linear_train", k)
+    errors += _forest_errors(data.train, "forest_train", k)
+    errors += _linear_errors(data.data, "linear_all", k)
     per_fold = spark.createDataFrame(errors, "setting string, fold int, rmse double")
     return models.fold_summary(per_fold).select(
         "setting", "fold_rmse", "mean_rmse", "std_rmse", "min_rmse", "max_rmse", "cv_pct"

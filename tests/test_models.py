@@ -5,6 +5,8 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from inciscreen.operators import features as feat
 from inciscreen.operators import models
@@ -110,3 +112,33 @@ def test_coefficients_table_marks_extremes():
     assert by["restricted_ingredient_count"][2] == 1 and by["restricted_ingredient_count"][4]
     assert sum(r[3] for r in rows) == 3 and sum(r[4] for r in rows) == 3
     assert math.isclose(by["price_usd"][1], 0.3)
+
+
+def test_fold_errors_equal_separate_fits(data):
+    folded = models.fold_column(data.train, 5)
+    x, y, pdf = _matrix(folded)
+    expected = []
+    for fold in range(5):
+        held = (pdf.fold == fold).to_numpy()
+        design = np.column_stack([np.ones(len(x)), _standardise(x[~held], x)])
+        weights = np.linalg.lstsq(design[~held], y[~held], rcond=None)[0]
+        expected.append(math.sqrt(np.mean((y[held] - design[held] @ weights) ** 2)))
+    assert models.linear_fold_errors(folded, feat.FEATURE_COLS, "rating", 5) == pytest.approx(expected, rel=1e-9)
+
+
+def test_boosting_closes_a_tenth_of_the_gap_each_round(spark):
+    # one feature that tells the two ratings apart: each round leaves nine tenths of the residual
+    rows = [(f"p{k}", Vectors.dense([k % 2, k % 3]), 1.0 + 3 * (k % 2)) for k in range(60)]
+    train = spark.createDataFrame(rows, ["product_id", "features_raw", "rating"])
+    found = models.fit_boosting(train, train, rounds=8).collect()
+    assert [r.prediction for r in found] == pytest.approx([2.5 + (r.rating - 2.5) * (1 - 0.9**8) for r in found])
+
+
+def test_prices_change_nothing_else(spark, sf0001):
+    grid = modelling.price_sensitivity(spark, sf0001, 20.0, 40.0, 3)
+    rows = grid.orderBy("candidate_id", "step").limit(9).collect()
+    assert [(r.step, r.price_usd) for r in rows] == [(0, 20.0), (1, 30.0), (2, 40.0)] * 3
+    model = modelling.load_linear_model(spark, sf0001)
+    for r in rows[:4]:
+        one = modelling._candidates(spark, sf0001).where(f"candidate_id = {r.candidate_id}").withColumn("price_usd", F.lit(r.price_usd))
+        assert model.transform(one).first().prediction == pytest.approx(r.predicted_rating)
