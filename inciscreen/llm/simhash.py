@@ -22,12 +22,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inciscreen.llm.common import text_key
+from inciscreen.llm.common import broadcast_small, text_key
 from inciscreen.llm.components import connected_components
 from inciscreen.settings import materialize, spread
 
 BITS = 64
 SEED = 42
+#: Fingerprints that one task expands to their join keys.
+TASK_PRINTS = 100_000
 #: Shingles hashed at a time; bounds the memory that one long text takes.
 BLOCK = 1 << 17
 
@@ -76,6 +78,8 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """(a, b), a < b, for all distinct values of `fp` that differ in one to
     `max_bits` bits."""
     distinct = materialize(prints.select("fp").distinct())
+    # each fingerprint becomes some seventy rows below, so few of them fill a task
+    distinct = distinct.repartition(max(prints.sparkSession.sparkContext.defaultParallelism, distinct.count() // TASK_PRINTS))
     ring = _segments(max_bits)
     count = len(ring)
     if max_bits < 1:
@@ -114,5 +118,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     smallest = materialize(smallest.select("fp", "first_id", F.coalesce("component", "fp").alias("group")))
     named = smallest.groupBy("group").agg(F.min("first_id").alias("component_id"))
     names = materialize(smallest.join(named, "group").select(F.col("fp").alias("print"), "component_id", "group"))
-    out = prints.join(names, F.col("fp") == F.col("print"))
+    # by broadcast where names are few, so that a fingerprint of very many copies needn't meet in one task
+    out = prints.join(broadcast_small(names), F.col("fp") == F.col("print"))
     return out.select("doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group")
