@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inciscreen.llm import bpe, decontamination, language, secrets, simhash
-from inciscreen.llm.common import drop_rows
-from inciscreen.settings import output_root
+from inciscreen.llm.common import broadcast_small, drop_rows
+from inciscreen.settings import materialize, output_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     first = groups.groupBy("group").agg(F.min(order).alias("first"))
-    extra = groups.join(first, "group").where("not (doc_id <=> first.doc_id and text_key = first.text_key)")
+    extra = groups.join(broadcast_small(materialize(first)), "group").where("not (doc_id <=> first.doc_id and text_key = first.text_key)")
     repeated = groups.groupBy("doc_id", "text_key").count().where("count > 1").limit(1).count()
     kept = drop_rows(docs, extra)
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
