@@ -6,10 +6,10 @@ is filled up with end marks. Equal grams are the edges of a graph whose nodes ar
 the overlaps between them, weighted by how often they occur. A shorter phrase occurs
 as often as edges leave its node, those that run into the end of a piece included, so
 only the longest grams are counted in the corpus. Words too rare for any phrase end
-a piece as well, which keeps most grams that occur once out of the graph. A node that passes its whole flow
-on to one edge lies on a path without branches; it is compacted into that edge,
-whose phrase says the same and more. Words are numbers until the end, when the texts
-give the names of the frequent ones.
+a piece as well, which keeps many grams that occur once out of the graph. A node that
+passes its whole flow on to one edge lies on a path without branches; it is compacted
+into that edge, whose phrase says the same and more. Words are numbers until the end,
+when the frequent ones get their names back.
 """
 
 from __future__ import annotations
