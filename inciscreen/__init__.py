@@ -3,4 +3,4 @@ substances, as PySpark jobs."""
 
 # Saved models and stream state live under folders named for this version,
 # so a newer release never resumes from state an older one wrote.
-__version__ = "0.1.0"
+__version__ = "0.2.0"

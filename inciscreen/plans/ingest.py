@@ -123,7 +123,4 @@ def api_products_stream(spark: SparkSession, data_dir: str, state_dir: str | Non
     state_dir = state_dir or output_root(spark, "api_products_stream", __version__, tag)
     source = os.path.join(data_dir, "api_responses[.]parquet")
     api_stream.run_api_products_stream(spark, source, state_dir)
-    current = api_stream.current_products(spark, state_dir)
-    if current is None:
-        return spark.createDataFrame([], api.api_products(read_table(spark, data_dir, "api_responses")).schema)
-    return current
+    return api_stream.current_products(spark, state_dir)

@@ -39,10 +39,9 @@ PRODUCT_COLUMNS = ("scan_id", "page", "position") + tuple(o for o, _ in PRODUCT_
 
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
 _ITEM = pa.struct([("position", pa.int32()), *((out, pa.string()) for out, _ in PRODUCT_FIELDS)])
-_PAGE_SCHEMA = (
-    "scan_id bigint, page int, fetched_at timestamp, response_id bigint, status string, valid boolean, items int, products array<struct<position: int, "
-    + ", ".join(f"{out}: string" for out, _ in PRODUCT_FIELDS) + ">>"
-)
+#: Type of a page's parsed products.
+PRODUCTS_TYPE = "array<struct<position: int, " + ", ".join(f"{out}: string" for out, _ in PRODUCT_FIELDS) + ">>"
+_PAGE_SCHEMA = f"scan_id bigint, page int, fetched_at timestamp, response_id bigint, status string, valid boolean, items int, products {PRODUCTS_TYPE}"
 
 
 class _Fraction(float):
@@ -104,12 +103,18 @@ def standing_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def classify_pages(standing: DataFrame) -> DataFrame:
-    """Adds `valid` (a JSON body), `products` (its product objects) and `stops`
-    (the page ends its scan)."""
-    pages = standing.mapInArrow(_parse, _PAGE_SCHEMA)
+def parse_pages(responses: DataFrame) -> DataFrame:
+    """Replaces `body` by `valid` (whether it is JSON), `products` (its product objects)
+    and `stops` (the page ends its scan). Works on tables and streams."""
+    columns = ("scan_id", "page", "fetched_at", "response_id", "status", "body")
+    pages = responses.select(*columns).mapInArrow(_parse, _PAGE_SCHEMA)
     stops = (F.col("status") == "network_error") | ((F.col("status") == "ok") & F.col("valid") & (F.col("items") == 0))
-    return materialize(pages.withColumn("stops", stops))
+    return pages.withColumn("stops", stops)
+
+
+def classify_pages(standing: DataFrame) -> DataFrame:
+    """The parsed pages, kept as they are read more than once."""
+    return materialize(parse_pages(standing))
 
 
 def stop_pages(classified: DataFrame) -> DataFrame:
@@ -127,6 +132,11 @@ def products_from_pages(classified: DataFrame, stops: DataFrame, *extra: str) ->
         & F.col("valid")
         & (F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
     )
+    return explode_products(pages, *extra)
+
+
+def explode_products(pages: DataFrame, *extra: str) -> DataFrame:
+    """One row per product of `pages`, followed by the page's columns named in `extra`."""
     rows = pages.select("scan_id", "page", *extra, F.explode("products").alias("p"))
     return rows.select("scan_id", "page", "p.*", F.lit(SOURCE_TAG).alias("source"), *extra)
 

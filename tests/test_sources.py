@@ -89,24 +89,48 @@ def test_stream_matches_batch_after_restart(spark, sf001):
     responses = read_table(spark, sf001, "api_responses").toPandas()
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = os.path.join(landing, "state")
-    chunks = [responses.iloc[i:i + 20] for i in range(0, len(responses), 20)]
+    size = -(-len(responses) // 9)
+    chunks = [responses.iloc[i:i + size] for i in range(0, len(responses), size)]
 
     def land(i):
         spark.createDataFrame(chunks[i], API_RESPONSES).coalesce(1).write.parquet(
             os.path.join(landing, "in", f"part{i:03d}.parquet"))
 
-    src = os.path.join(landing, "in", "*.parquet")
+    def run():
+        api_stream.run_api_products_stream(spark, os.path.join(landing, "in", "*.parquet"), state, max_files_per_trigger=1, fold_every=2)
+
     land(0)
-    api_stream.run_api_products_stream(spark, src, state, max_files_per_trigger=1)
+    run()
     for i in range(1, len(chunks)):
         land(i)
     # A restart from the saved progress picks up the rest, one file per batch.
-    api_stream.run_api_products_stream(spark, src, state, max_files_per_trigger=1)
-    api_stream.run_api_products_stream(spark, src, state, max_files_per_trigger=1)
+    run()
+    run()
     streamed = api_stream.current_products(spark, state)
     batch = api.api_products(spark.createDataFrame(responses, API_RESPONSES))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    # old changes and folds are written over
+    assert len(os.listdir(os.path.join(state, "changes"))) == 4 and len(os.listdir(os.path.join(state, "folded"))) == 2
+
+
+def test_stream_follows_a_moving_stop(spark):
+    # Made-up search responses of one scan, each landing in a batch of its own.
+    rows = [
+        (1, 1, 3, "ok", 3, _body([{"code": "c"}])),
+        (2, 1, 1, "ok", 1, _body([{"code": "a"}, {"code": "b", "brands": None}])),
+        (3, 1, 2, "ok", 2, _body([])),
+        (4, 1, 2, "ok", 9, _body([{"code": "d"}])),
+        (5, 1, 2, "timeout", 5, None),
+        (6, 1, 1, "ok", 9, "broken"),
+    ]
+    expected = [{"c"}, {"a", "b", "c"}, {"a", "b"}, {"a", "b", "c", "d"}, {"a", "b", "c", "d"}, {"c", "d"}]
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = os.path.join(landing, "state")
+    for k, row in enumerate(rows):
+        _responses(spark, [row, row]).coalesce(1).write.parquet(os.path.join(landing, "in", f"{k}.parquet"))
+        api_stream.run_api_products_stream(spark, os.path.join(landing, "in", "*.parquet"), state, fold_every=2)
+        assert {r.barcode for r in api_stream.current_products(spark, state).collect()} == expected[k]
 
 
 def test_dashboard_export_round_trip(spark, sf001):
