@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import mean_half_up, pct_half_up, round_half_even
 from ..functions.text import fold_key
+from ..settings import materialize
+from .ranking import with_positions
 from .screen import broadcast_if_small
 
 # Skincare product types that the retail catalog files under Skincare.
@@ -79,13 +81,14 @@ def ingredient_prevalence(catalogs: dict[str, tuple[DataFrame, list[str]]], subs
     share. `catalogs` has each catalog's ingredient rows and product key. Names in no
     product are listed with 0; the share is null if the catalog has no products.
 
-    Only restricted rows are deduplicated per product, so carrier ingredients in
-    nearly every product never shuffle."""
+    Each catalog is parsed once and reduced to its products with their restricted
+    names, so carrier ingredients in nearly every product never shuffle."""
     parts = []
     for name, (rows, key) in catalogs.items():
-        found = rows.filter(F.col("restricted_ingredient") == 1).select("ingredient", *key).distinct()
-        counts = found.groupBy("ingredient").agg(F.count(F.lit(1)).alias("products"))
-        total = rows.select(*key).distinct().agg(F.count(F.lit(1)).alias("total"))
+        restricted = F.when(F.col("restricted_ingredient") == 1, F.col("ingredient"))
+        found = materialize(rows.groupBy(*key).agg(F.collect_set(restricted).alias("names")))
+        counts = found.select(F.explode("names").alias("ingredient")).groupBy("ingredient").agg(F.count("*").alias("products"))
+        total = found.agg(F.count("*").alias("total"))
         listed = substances.join(counts, "ingredient", "left").crossJoin(total)
         products = F.coalesce("products", F.lit(0)).cast("long")
         parts.append(listed.select(
@@ -378,6 +381,12 @@ def browse_skincare_products(products: DataFrame, product_type: str | None = Non
                    SKINCARE_BROWSE_COLUMNS, limit, offset)
 
 
+def in_browse_order(products: DataFrame) -> DataFrame:
+    """Retail products in the order of `browse_products`, each with its `position` from 0.
+    Written as a table, any page is a range of positions, which file statistics find."""
+    return with_positions(products.select(*BROWSE_COLUMNS), _brand_name_order("brand_name", "product_name", ["product_id"]))
+
+
 def lookup_products(products: DataFrame, ids: DataFrame) -> DataFrame:
     """Products whose id equals one of `ids.product_id` ignoring case and
     accents; each product once however often its id is listed."""

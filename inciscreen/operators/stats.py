@@ -1,21 +1,22 @@
 """Descriptive statistics of the product tables: the numbers behind the
-exploratory charts, computed as single-pass aggregates.
+exploratory charts, mostly computed as single-pass aggregates.
 
-Exact quantiles use `percentile`, whose buffer holds one count per distinct
-value, so its memory follows the number of distinct ratings or prices, not
-the number of rows; `approx_quantiles` is the bounded-memory alternative for
-high-cardinality columns.
+Exact quartiles are found by rank among the counted values (see `ranking`), with
+bounded memory; `approx_quantiles` needs one pass only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from ..functions.numeric import t_test_p_value
+from ..settings import materialize
+from .ranking import exact_percentiles
 from .screen import broadcast_if_small
 
 # Price bands, right-closed: (band, label, lower exclusive, upper inclusive).
@@ -57,40 +58,27 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _summary(df: DataFrame, col: str) -> DataFrame:
-    x = F.col(col)
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    base = df.filter(x.isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.min(x).cast("double").alias("min"),
-        F.max(x).cast("double").alias("max"),
-        q.alias("q"),
-        F.skewness(x).alias("g1"),
-    )
-    n = F.col("n").cast("double")
-    adjusted = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
-    return base.select(
-        F.lit(col).alias("column"),
-        "n", "mean",
-        F.col("q")[1].alias("median"),
-        "std", "min", "max",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[2].alias("q3"),
-        (F.col("q")[2] - F.col("q")[0]).alias("iqr"),
-        F.when((F.col("n") >= 3) & (F.col("std") > 0), adjusted).alias("skewness"),
-    )
+QUARTILES = (0.25, 0.5, 0.75)
 
 
 def distribution_summary(df: DataFrame, cols: Sequence[str] = ("rating", "price_usd")) -> DataFrame:
     """Mean, median, sample std, extremes, quartiles (linear interpolation),
     IQR and adjusted sample skewness of each column's non-null values."""
-    parts = [_summary(df, c) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entries = F.array(*(F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("x")) for c in cols))
+    quartiles = exact_percentiles(df.select(F.inline(entries)), QUARTILES).select("key", "q")
+    parts = []
+    for c in cols:
+        parts.append(df.agg(
+            F.lit(c).alias("column"), F.count(c).alias("n"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
+            F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"), F.skewness(c).alias("g1"),
+        ))
+    both = reduce(DataFrame.unionByName, parts).join(F.broadcast(quartiles), F.col("column") == F.col("key"), "left")
+    n, q = F.col("n").cast("double"), F.col("q")
+    adjusted = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
+    return both.select(
+        "column", "n", "mean", q[1].alias("median"), "std", "min", "max", q[0].alias("q1"), q[2].alias("q3"), (q[2] - q[0]).alias("iqr"),
+        F.when((F.col("n") >= 3) & (F.col("std") > 0), adjusted).alias("skewness"),
+    )
 
 
 def histogram(df: DataFrame, col: str, bins: int, series: str | None = None, weight: str | None = None) -> DataFrame:
@@ -140,10 +128,8 @@ def box_stats(df: DataFrame, col: str = "rating", by: str = "product_type") -> D
                           F.struct(F.lit(False).alias("all"), F.col("g").alias("g")))).alias("k"),
         "x",
     ).select("k.all", "k.g", "x").filter(F.col("all") | F.col("g").isNotNull())
-    q = tagged.groupBy("all", "g").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-    ).select("all", "g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    q = materialize(exact_percentiles(tagged.select(F.struct("all", "g").alias("key"), "x"), QUARTILES)).select(
+        "key.all", "key.g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     fences = q.select(
         "all", "g",
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo_f"),

@@ -43,22 +43,27 @@ def skincare_ingredient_rows(spark: SparkSession, data_dir: str, substances: Dat
     return flagged.select(*catalogs.SKINCARE_ROW_COLUMNS, "restricted_ingredient", "cmr")
 
 
-def retail_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screened retail product table (checkpointed, not published)."""
+def retail_products(spark: SparkSession, data_dir: str, published: dict[str, str] | None = None) -> DataFrame:
+    """The screened retail product table: read from where `screen_and_publish` published
+    it if `published` is given, else screened from the raw tables."""
+    if published:
+        return sinks.read_published(spark, published["retail"])
     rolled = materialize(screen.rollup_retail(retail_ingredient_rows(spark, data_dir)))
     return screen.retail_product_table(rolled)
 
 
-def skincare_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The screened skincare product table (checkpointed, not published)."""
+def skincare_products(spark: SparkSession, data_dir: str, published: dict[str, str] | None = None) -> DataFrame:
+    """The screened skincare product table, read or screened like `retail_products`."""
+    if published:
+        return sinks.read_published(spark, published["skincare"])
     rolled = materialize(screen.rollup_skincare(skincare_ingredient_rows(spark, data_dir)))
     return screen.skincare_product_table(rolled)
 
 
-def rated_retail_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def rated_retail_products(spark: SparkSession, data_dir: str, published: dict[str, str] | None = None) -> DataFrame:
     """Retail products that have a rating, the input of the rating statistics
     and of the rating model."""
-    return retail_products(spark, data_dir).filter(F.col("rating").isNotNull())
+    return retail_products(spark, data_dir, published).filter(F.col("rating").isNotNull())
 
 
 # Jobs that write their results.

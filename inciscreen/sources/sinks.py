@@ -12,7 +12,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _CSV_OPTIONS = {
@@ -44,6 +44,11 @@ def publish_table(df: DataFrame, target: str) -> DataFrame:
     return write_table(df, target)
 
 
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """A table as `publish_table` left it at `target`."""
+    return spark.table(target.split(":", 1)[1]) if target.startswith("catalog:") else spark.read.parquet(target)
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write `df` as headed CSV files (one per partition, rows in partition
     order), quoting as needed, nulls as empty fields, empty text as `""`, text

@@ -38,6 +38,14 @@ def test_screen_and_publish_exports_read_back(spark, sf0001):
         assert list(dash.columns) == table.columns and len(dash) == table.count()
 
 
+def test_reports_read_published_tables(spark, sf0001, tmp_path):
+    published = {name: str(tmp_path / name) for name in ("retail", "skincare")}
+    screening.screen_and_publish(spark, sf0001, str(tmp_path / "run"), published)
+    for report in (reporting.risk_by_type, reporting.compare_by_brand, reporting.skincare_cmr, reporting.browse_products, reporting.rating_by_price_band):
+        # no raw table is read: there is none
+        assert report(spark, str(tmp_path / "nothing"), published=published).collect() == report(spark, sf0001).collect()
+
+
 def test_product_records_parse_back(spark, sf0001):
     records = reporting.product_records_json(spark, sf0001)
     products = {r.product_id: r.asDict() for r in screening.retail_products(spark, sf0001).collect()}
