@@ -23,6 +23,8 @@ from inciscreen.settings import materialize, spread
 
 #: Labelled documents per language that the trigram model is fitted on.
 SAMPLE_PER_LANGUAGE = 300
+#: A language with fewer labelled documents gets no model, whatever the size of the table.
+LEAST_LABELLED = 10
 #: Count given to trigrams that the largest language's sample lacks.
 UNSEEN = 0.1
 TABLE = 1 << 16
@@ -61,15 +63,24 @@ def _lowered(docs: DataFrame, *columns) -> DataFrame:
     return docs.select(*columns, F.lower(F.coalesce(docs["text"], F.lit(""))).alias("text"))
 
 
+def language_code(declared: Column) -> Column:
+    """Lower-case main code of a declared language, such as `pt` for `pt-BR`; null if the
+    value isn't made like a code."""
+    found = F.lower(F.regexp_extract(declared, r"^\s*([A-Za-z]{2,3})(?:[-_][A-Za-z0-9_-]*)?\s*$", 1))
+    return F.when(found != "", found)
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray, float]:
-    """Fit trigram models on up to `sample` documents of each language in `lang`,
-    however rare it is; only one whose texts hold no trigram gets no model.
+    """Fit trigram models on up to `sample` documents of each language in `lang` that has
+    at least LEAST_LABELLED, however large the others are. Misspelt codes are too rare
+    for that; texts without trigrams give no model either.
 
     Returns the languages, their log-probabilities (languages x table rows), and
     how likely a trigram of the sample is on average under its own language.
     The sample is picked by hash and its texts are read whole; only counts, at most
     one per language and table row, come to the driver."""
-    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
+    labelled = labelled.select("doc_id", "text", language_code(labelled["lang"]).alias("lang")).where("lang is not null")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().where(F.col("count") >= LEAST_LABELLED).collect()}
     if not sizes:
         return [], np.zeros((0, TABLE), np.float32), 0.0
     share = F.element_at(F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n)))), F.col("lang"))
@@ -184,3 +195,9 @@ def address_suffix(url: Column) -> Column:
     """Last label of the address's host, such as `fr`; null if it has none."""
     found = F.lower(F.regexp_extract(url, r"://[^/?#]*\.([A-Za-z]+)(?=[:/?#]|$)", 1))
     return F.when(found != "", found)
+
+
+def markup_text(html: Column) -> Column:
+    """A page's text for telling its language: scripts, styles, comments, tags and
+    character references become spaces."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w{1,32};", " ")

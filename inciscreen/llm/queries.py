@@ -33,6 +33,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, docs["lang"], docs["source"], F.lit(None)).drop("text_key")
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every page, from its text, the language that its markup declares, its
+    host and the suffix of its address. The text models are fitted on the documents."""
+    pages = _table(spark, data_dir, "pages")
+    pages = pages.select(F.col("page_id").alias("doc_id"), "url", "html", language.markup_text(pages["html"]).alias("text"))
+    clues = language.markup_language(F.col("html")), url_filter.url_host(F.col("url")), language.address_suffix(F.col("url"))
+    return language.identify(pages, *clues, labelled=_table(spark, data_dir, "documents")).drop("text_key").withColumnRenamed("doc_id", "page_id")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key", "group")
