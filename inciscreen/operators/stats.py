@@ -150,6 +150,12 @@ def box_stats(df: DataFrame, col: str = "rating", by: str = "product_type") -> D
     )
 
 
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both are non-null; null if either is constant
+    there, where `corr` divides by zero."""
+    return F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are
     non-null, in one aggregate pass. Null when either column is constant over
@@ -159,18 +165,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count_if(both).alias(f"n{i}"),
-            F.corr(xa, xb).alias(f"r{i}"),
-            F.var_pop(xa).alias(f"va{i}"),
-            F.var_pop(xb).alias(f"vb{i}"),
-        ]
+        aggs += [F.count_if(both).alias(f"n{i}"), (F.var_pop(a) if a == b else correlation(F.col(a), F.col(b))).alias(f"r{i}")]
     one = d.agg(*aggs)
     entries = []
     for i, (a, b) in enumerate(pairs):
-        valid = (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0)
-        r = F.when(valid, F.lit(1.0) if a == b else F.col(f"r{i}"))
+        found = F.col(f"r{i}")
+        r = F.when(found > 0, 1.0) if a == b else found
         for x, y in {(a, b), (b, a)}:
             entries.append(F.struct(F.lit(x).alias("column_a"), F.lit(y).alias("column_b"),
                                     F.col(f"n{i}").cast("long").alias("n"), r.alias("corr")))
@@ -203,16 +203,15 @@ def linear_trend(df: DataFrame, x: str = "price_usd", y: str = "rating") -> Data
         F.count(F.lit(1)).alias("n"),
         F.regr_slope(F.col(y), F.col(x)).alias("slope"),
         F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
-        F.corr(F.col(x), F.col(y)).alias("r"),
+        correlation(F.col(x), F.col(y)).alias("r"),
         F.var_pop(F.col(x)).alias("vx"),
-        F.var_pop(F.col(y)).alias("vy"),
     )
     ok = (F.col("n") >= 2) & (F.col("vx") > 0)
     return out.select(
         "n",
         F.when(ok, F.col("slope")).alias("slope"),
         F.when(ok, F.col("intercept")).alias("intercept"),
-        F.when(ok & (F.col("vy") > 0), F.col("r")).alias("r"),
+        "r",
     )
 
 

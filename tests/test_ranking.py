@@ -1,4 +1,4 @@
-"""Exact percentiles, positions and pages, against NumPy and plain sorting."""
+"""Exact percentiles, positions, pages and correlations, against NumPy and plain sorting."""
 
 import math
 import os
@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inciscreen.operators import ranking, reports
+from inciscreen.operators import ranking, reports, stats
 from inciscreen.plans import reporting
 
 
@@ -66,3 +66,16 @@ def test_deep_pages_read_only_their_positions(spark, merged_partitions):
         assert page.collect() == reports.browse_products(products, limit=limit, offset=offset).collect()
     plan = page._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(position,1000)" in plan and "LessThan(position,1005)" in plan
+
+
+def test_correlations_with_nulls_and_constants(spark):
+    rng = random.Random(6)
+    rows = [(rng.random(), rng.random() if k % 3 else None, 0.1, 1.0 if k == 5 else None) for k in range(60)]
+    found = {(r.column_a, r.column_b): (r.n, r["corr"]) for r in stats.correlation_matrix(spark.createDataFrame(rows, "a double, b double, c double, d double"), "abcd").collect()}
+    assert len(found) == 16
+    shared = [r for r in rows if r[1] is not None]
+    n, r = found["a", "b"]
+    assert n == 40 and math.isclose(r, np.corrcoef([x[0] for x in shared], [x[1] for x in shared])[0, 1], rel_tol=1e-9) and found["b", "a"] == (n, r)
+    assert found["a", "a"] == (60, 1.0) and found["a", "c"] == found["c", "c"] == (60, None) and found["a", "d"] == found["d", "d"] == (1, None)
+    flat = spark.createDataFrame([(1.0, 2.0), (3.0, 2.0), (None, 5.0)], "price_usd double, rating double")
+    assert tuple(stats.linear_trend(flat).first()) == (2, 0.0, 2.0, None)
