@@ -38,6 +38,7 @@ CHECKPOINT = "_checkpoint"
 FOLD_EVERY = 32
 
 _CHANGED_PAGE = f"scan_id bigint, page int, products {api.PRODUCTS_TYPE}"
+_KNOWN_PAGE = f"fetched bigint, response_id bigint, products {api.PRODUCTS_TYPE}"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -46,7 +47,7 @@ class ScanPages(StatefulProcessor):
     """Pages of one scan; gives those whose products appear, change or disappear."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._pages = handle.getMapState("pages", "page int", f"fetched bigint, response_id bigint, products {api.PRODUCTS_TYPE}")
+        self._pages = handle.getMapState("pages", "page int", _KNOWN_PAGE)
         self._stops = handle.getMapState("stops", "page int", "response_id bigint")
 
     def _stop(self) -> float:
