@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inciscreen.settings import materialize
+from inciscreen.settings import materialize, shuffled
 
 #: Rows of two longs that are still cheap to hold on every executor.
 BROADCAST_ROWS = 500_000
@@ -24,7 +24,7 @@ def text_key(text: Column) -> Column:
 def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a materialised table of narrow rows for broadcast if it has at most
     `max_rows` rows; a larger one is left to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else shuffled(df)
 
 
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:

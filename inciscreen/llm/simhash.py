@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from inciscreen.llm.common import broadcast_small, text_key
 from inciscreen.llm.components import connected_components
-from inciscreen.settings import materialize, spread
+from inciscreen.settings import materialize, shuffled, spread
 
 BITS = 64
 SEED = 42
@@ -99,7 +99,7 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         masks = [sum(((1 << w) - 1) << at for at, w in (ring[(start + k) % count] for k in range(chain))) for start in range(count)]
         mask = F.element_at(F.array(*(F.lit(m - (1 << BITS) if m >> (BITS - 1) else m) for m in masks)), F.col("start") + 1)
         near = (F.bit_count(differs.bitwiseAND(mask)) <= chain * max_bits // count) & near
-    pairs = keyed("a", False).join(keyed("b", True), ["start", "first", "second"]).where(F.col("a") < F.col("b")).where(near)
+    pairs = keyed("a", False).join(shuffled(keyed("b", True)), ["start", "first", "second"]).where(F.col("a") < F.col("b")).where(near)
     return pairs.select("a", "b").distinct()
 
 
@@ -114,10 +114,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     columns are ignored; an empty table gives no rows."""
     prints = materialize(fingerprints(docs, shingle))
     groups = connected_components(links(prints, max_bits))
-    smallest = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(groups, F.col("fp") == F.col("node"), "left")
+    smallest = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(shuffled(groups), F.col("fp") == F.col("node"), "left")
     smallest = materialize(smallest.select("fp", "first_id", F.coalesce("component", "fp").alias("group")))
     named = smallest.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    names = materialize(smallest.join(named, "group").select(F.col("fp").alias("print"), "component_id", "group"))
+    names = materialize(smallest.join(shuffled(named), "group").select(F.col("fp").alias("print"), "component_id", "group"))
     # by broadcast where names are few, so that a fingerprint of very many copies needn't meet in one task
     out = prints.join(broadcast_small(names), F.col("fp") == F.col("print"))
     return out.select("doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group")

@@ -128,3 +128,9 @@ def test_repeated_rows_and_null_ids(spark):
     df = spark.createDataFrame([(None, "a b c d e"), (4, "a b c d e"), (4, "a b c d e"), (None, "solo text")], "doc_id long, text string")
     found = sorted(((r.doc_id or 0, r.component_id) for r in simhash.near_duplicates(df).collect()), key=str)
     assert found == [(0, 4), (0, None), (4, 4), (4, 4)]
+
+
+def test_unfolded_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(50).selectExpr("id as fp")
+    plan = simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
