@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inciscreen.settings import materialize
+from inciscreen.settings import materialize, shuffled
 
 
 def _hang(links: DataFrame, larger: bool) -> DataFrame:
@@ -19,7 +19,7 @@ def _hang(links: DataFrame, larger: bool) -> DataFrame:
     both = links.union(links.select("b", "a")) if larger else links
     both = both.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")) if not larger else both
     least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m")))
-    joined = both.join(least, both["a"] == least["n"])
+    joined = both.join(shuffled(least), both["a"] == least["n"])
     if larger:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:

@@ -134,3 +134,9 @@ def test_unfolded_fingerprints_are_not_broadcast(spark):
     prints = spark.range(50).selectExpr("id as fp")
     plan = simhash.links(prints)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_components_join_their_minima_by_shuffle(spark):
+    links = spark.range(50).selectExpr("id + 1 as a", "id as b")
+    plan = components._hang(links, larger=True)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
