@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import t_test_p_value
+from ..settings import materialize, shuffled
 from .screen import broadcast_if_small
 
 #: Shares of a sum of squares below this are rounding errors.
@@ -48,14 +49,15 @@ def ingredient_rating_effects(products: DataFrame, rows: DataFrame, more_than: i
     middle = usable.agg(F.avg("x").alias("mx"), F.avg("y").alias("my"))
     # centred values keep the differences of sums below exact
     usable = usable.crossJoin(F.broadcast(middle)).select("id", "type", (F.col("x") - F.col("mx")).alias("x"), (F.col("y") - F.col("my")).alias("y"))
-    types = usable.groupBy(F.col("type").alias("kind")).agg(
+    usable = materialize(usable)
+    types = materialize(usable.groupBy(F.col("type").alias("kind")).agg(
         F.count("*").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("y") * F.col("y")).alias("syy"))
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("y") * F.col("y")).alias("syy")))
     within = lambda total, a, b: F.sum(F.col(total) - F.col(a) * F.col(b) / F.col("n"))
     common = types.agg(F.sum("n").alias("all"), F.count("*").alias("types"), within("sxx", "sx", "sx").alias("xx"), within("sxy", "sx", "sy").alias("xy"), within("syy", "sy", "sy").alias("yy"))
 
     owned = rows.where("ingredient != ''").groupBy("product_id", "ingredient").agg(F.max("restricted_ingredient").alias("restricted"))
-    by_type = owned.join(usable, F.col("product_id") == F.col("id")).groupBy("ingredient", "type").agg(
+    by_type = owned.join(shuffled(usable), F.col("product_id") == F.col("id")).groupBy("ingredient", "type").agg(
         F.max("restricted").alias("restricted"), F.count("*").alias("d"), F.sum("x").alias("dx"), F.sum("y").alias("dy"))
     sums = by_type.join(broadcast_if_small(types), F.col("type") == F.col("kind")).groupBy("ingredient").agg(
         F.max("restricted").cast("int").alias("is_restricted"), F.sum("d").alias("products"),
@@ -70,4 +72,5 @@ def ingredient_rating_effects(products: DataFrame, rows: DataFrame, more_than: i
     error = F.sqrt((F.col("left") - F.col("effect") * F.col("with_y")) / F.col("df") / F.col("own"))
     tests = fits.withColumn("std_error", error).where(F.col("std_error") > 0)
     tests = tests.withColumn("p_value", t_test_p_value(F.col("effect") / F.col("std_error"), F.col("df").cast("double")))
-    return _adjusted(tests.select("ingredient", "is_restricted", "products", "effect", "std_error", "p_value"))
+    # the adjustment reads the tests several times
+    return _adjusted(materialize(tests.select("ingredient", "is_restricted", "products", "effect", "std_error", "p_value")))

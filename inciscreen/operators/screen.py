@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..settings import shuffled
+
 # Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 RETAIL_PRODUCT_COLUMNS = (
     "product_id", "product_name", "brand_name", "product_type", "price_usd", "rating",
@@ -33,7 +35,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     execution splits skewed partitions."""
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
-    return df
+    return shuffled(df)
 
 
 def flag_ingredients(rows: DataFrame, substances: DataFrame, key: str = "ingredient") -> DataFrame:

@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 import brute
+from inciscreen.operators import screen
 from inciscreen.plans import screening
 
 
@@ -89,3 +90,10 @@ def test_invariants(spark, sf0001):
     assert products.filter("cmr_count > restricted_ingredient_count").count() == 0
     again = screen.retail_product_table(screen.rollup_retail(flagged.repartition(5)))
     _compare([r.asDict() for r in again.collect()], [r.asDict() for r in products.collect()], ("product_id",))
+
+
+def test_tables_too_large_to_broadcast_are_joined_by_shuffle(spark):
+    rows, names = spark.range(20), spark.range(10).withColumnRenamed("id", "name")
+    joined = screen.broadcast_if_small(names, max_rows=5)
+    plan = rows.join(joined, rows["id"] == joined["name"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
