@@ -35,6 +35,8 @@ PRODUCT_FIELDS = (
     ("country", "countries"),
     ("barcode", "code"),
 )
+#: Pages whose parsed bodies a task holds at once.
+PARSED_PAGES = 64
 PRODUCT_COLUMNS = ("scan_id", "page", "position") + tuple(o for o, _ in PRODUCT_FIELDS) + ("source",)
 
 _HALF_PAIR = re.compile("[\ud800-\udfff]")
@@ -88,8 +90,9 @@ def parse_body(body: str | None) -> tuple[bool, int, list[dict]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        valid, items, products = zip(*map(parse_body, batch.column(5).to_pylist())) if len(batch) else ((), (), ())
+    # a parsed page takes many times its text, so few are held at once
+    for batch in (whole.slice(at, PARSED_PAGES) for whole in batches for at in range(0, len(whole), PARSED_PAGES)):
+        valid, items, products = zip(*map(parse_body, batch.column(5).to_pylist()))
         parsed = [pa.array(valid, pa.bool_()), pa.array(items, pa.int32()), pa.array(products, pa.list_(_ITEM))]
         yield pa.RecordBatch.from_arrays([*batch.columns[:5], *parsed], [*batch.schema.names[:5], "valid", "items", "products"])
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 
 from inciscreen.sources import api, glossary, sinks
 from inciscreen.sources.schemas import API_RESPONSES
@@ -203,3 +204,10 @@ def test_csv_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
     assert sinks.write_csv(df, path) == len(rows)
     assert sorted(tuple(r) for r in sinks.read_csv_back(spark, path, df.schema).collect()) == rows
+
+
+def test_few_parsed_pages_are_held_at_once():
+    count = 3 * api.PARSED_PAGES + 1
+    names = ["scan_id", "page", "fetched_at", "response_id", "status", "body"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(count))] * 5 + [pa.array(['{"products": [{}]}'] * count)], names)
+    assert [len(b) for b in api._parse(iter([batch]))] == [api.PARSED_PAGES] * 3 + [1]
