@@ -211,3 +211,16 @@ def test_few_parsed_pages_are_held_at_once():
     names = ["scan_id", "page", "fetched_at", "response_id", "status", "body"]
     batch = pa.RecordBatch.from_arrays([pa.array(range(count))] * 5 + [pa.array(['{"products": [{}]}'] * count)], names)
     assert [len(b) for b in api._parse(iter([batch]))] == [api.PARSED_PAGES] * 3 + [1]
+
+
+def test_few_pages_are_read_ahead_of_their_products():
+    read = []
+
+    def batches():
+        for k in range(2):
+            read.append(k)
+            row = [pa.array([0] * 2 * api.PARSED_PAGES)] * 5
+            yield pa.RecordBatch.from_arrays([*row, pa.array(['{"products": []}'] * 2 * api.PARSED_PAGES)], ["scan_id", "page", "fetched_at", "response_id", "status", "body"])
+
+    pages = api._parse(batches())
+    assert [(len(next(pages)), len(read)) for _ in range(4)] == [(api.PARSED_PAGES, 1)] * 2 + [(api.PARSED_PAGES, 2)] * 2
