@@ -87,3 +87,13 @@ def test_missed_names(spark):
     }, names)
     assert sorted(tuple(r) for r in found.collect()) == [
         ("retail", "1,2-HEXANEDIOL", 0, 1, 1), ("retail", "BENZOPHENONE-3", 1, 2, 1), ("skincare", "1,2-HEXANEDIOL", 0, 2, 1)]
+
+
+def test_copies_of_a_set_are_compared_once(spark):
+    rows = [(f"{kind}{k}", name) for kind in "wo" for k in range(30) for name in ("WATER", "TALC")]
+    products = [(f"{kind}{k}", "a", 1.0, int(kind == "w"), int(kind == "w")) for kind in "wo" for k in range(30)]
+    products = spark.createDataFrame(products, "product_id string, product_type string, price_usd double, has_restricted_ingredient int, has_cmr int")
+    sets = alternatives._ordered_sets(products, spark.createDataFrame(rows, "product_id string, ingredient string"))
+    assert sets.select("digest").distinct().count() == 1
+    found = alternatives.safer_alternatives(products, spark.createDataFrame(rows, "product_id string, ingredient string"))
+    assert {(r["rank"], r.alternative_id) for r in found.collect()} == {(1, "o0"), (2, "o1"), (3, "o10")} and found.count() == 90
