@@ -3,7 +3,8 @@
 Pages are parsed into blocks of text and the elements that hold them. The words of
 a host's pages are put in one sequence and its suffixes are sorted by their first
 eight words, so equal runs of words lie next to each other. Runs found on several
-pages with different contents are covered; the others are unique. The main text is
+pages with different contents are covered; the others are unique. A host too large for
+one sequence has its runs counted by hash over all its pages. The main text is
 the article that holds most of the words in a page's articles, or without article
 marks the element that holds most of its unique words; menus, notices and the like
 are left out. Passages that articles share stay;
@@ -19,13 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inciscreen.llm.common import broadcast_small, slices
-from inciscreen.llm.tokens import word_hashes
+from inciscreen.llm.tokens import FACTOR, mix, word_hashes
 from inciscreen.llm.url_filter import url_host
-from inciscreen.settings import materialize, spread
+from inciscreen.settings import materialize, shuffled, spread
 
 #: A run of words is long from this length on.
 RUN_WORDS = 8
@@ -38,6 +40,7 @@ REPEATS = 3
 
 #: A comment, a tag, a declaration or text. A quote opens a value only right after the equals sign.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*>|([^<]+|<)""", re.S)
+_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]")
 _NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -169,12 +172,35 @@ def repeats(words: np.ndarray, pages: np.ndarray, contents: np.ndarray) -> np.nd
     within = np.flatnonzero(pages[:starts] == pages[RUN_WORDS - 1 :])
     held = np.unique(rank[within] * (contents.max() + 1) + contents[pages[within]])
     number = np.bincount(held // (contents.max() + 1), minlength=count)
-    found = number[rank[within]]
+    return _cover(seen, within, number[rank[within]])
+
+
+def _cover(seen: np.ndarray, starts: np.ndarray, found: np.ndarray) -> np.ndarray:
     for k in range(RUN_WORDS):
-        np.maximum.at(seen, within + k, found)
+        np.maximum.at(seen, starts + k, found)
     return seen
 
 
+def run_hashes(words: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, hash) of each long run that lies within a page."""
+    starts = max(len(words) - RUN_WORDS + 1, 0)
+    total = np.zeros(starts, np.uint64)
+    for k in range(RUN_WORDS):
+        total = total * np.uint64(FACTOR) + words[k : k + starts]
+    within = np.flatnonzero(pages[:starts] == pages[len(pages) - starts :])
+    return within, mix(total[within]).view(np.int64)
+
+
+def known_repeats(words: np.ndarray, pages: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The same as `repeats`, from the hashes of all runs that several pages of the host
+    have and the number of these pages."""
+    order = np.argsort(runs)
+    starts, hashes = run_hashes(words, pages)
+    at = np.minimum(np.searchsorted(runs, hashes, sorter=order), len(runs) - 1)
+    found = np.where(runs[order][at] == hashes, counts[order][at], 1)
+    return _cover(np.zeros(len(words), np.int64), starts, found)
+
+
 def _main_element(parents: list[int], articles: list[bool], owners: np.ndarray, weights: np.ndarray) -> int:
     """Innermost element with most of the weight, widened to its outermost article."""
     held = np.bincount(owners, weights, len(parents))
@@ -192,14 +218,16 @@ def _main_element(parents: list[int], articles: list[bool], owners: np.ndarray,
     return outer
 
 
-def main_texts(pages: list[tuple[list[str], list[int], list[int], list[bool]]]) -> list[str]:
-    """Main text of each parsed page (blocks, owners, parents, articles) of a host."""
+def main_texts(pages: list[tuple[list[str], list[int], list[int], list[bool]]], shared: tuple[np.ndarray, np.ndarray] | None = None) -> list[str]:
+    """Main text of each parsed page (blocks, owners, parents, articles) of a host. If these
+    are not all its pages, `shared` has the runs that several of them have and their counts."""
     blocks = [b for page in pages for b in page[0]]
     words, ends = word_hashes(pa.array([b.lower() for b in blocks], pa.string()))
     sizes = np.array([len(page[0]) for page in pages])
     page_of_block = np.repeat(np.arange(len(pages)), sizes)
     contents = np.unique([hash(tuple(page[0])) for page in pages], return_inverse=True)[1]
-    seen = repeats(words, np.repeat(page_of_block, np.diff(ends[: len(blocks) + 1])), contents)
+    page_of_word = np.repeat(page_of_block, np.diff(ends[: len(blocks) + 1]))
+    seen = known_repeats(words, page_of_word, *shared) if shared else repeats(words, page_of_word, contents)
     sums = [np.concatenate([[0], np.cumsum(x)]) for x in (seen < 2, seen >= REPEATS)]
     lengths = np.diff(ends[: len(blocks) + 1])
     unique, common = (s[ends[1 : len(blocks) + 1]] - s[ends[: len(blocks)]] for s in sums)
@@ -242,9 +270,52 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns[:4], *columns], [*batch.schema.names[:4], "blocks", "owners", "parents", "articles"])
 
 
-def _extract(table: pa.Table) -> pa.Table:
+def _needs_repeats(page: Page) -> bool:
+    """Whether repeated runs can change the main text: not if a single article has all words that articles have."""
+    outer = [0]
+    for k in range(1, len(page.parents)):
+        outer.append(outer[page.parents[k]] or (k if page.articles[k] else 0))
+    holders = {outer[owner] for block, owner in zip(page.blocks, page.owners) if outer[owner] and _WORD.search(block)}
+    return bool(page.blocks) and len(holders) != 1
+
+
+def _undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 1):
+        hosts = {host for host, source in zip(*(c.to_pylist() for c in batch.columns)) if _needs_repeats(Page(source or ""))}
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string())], ["open_host"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 2):
+        for host, part, source in zip(*(c.to_pylist() for c in batch.columns)):
+            blocks = Page(source or "").blocks
+            words = word_hashes(pa.array([b.lower() for b in blocks], pa.string()))[0]
+            found = np.unique(run_hashes(words, np.zeros(len(words), np.int64))[1])
+            content = xxhash.xxh64_intdigest("\0".join(blocks).encode("utf-8", "surrogatepass")) - (1 << 63)
+            columns = [pa.array([x] * len(found), t) for x, t in ((host, pa.string()), (part, pa.int32()), (content, pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], ["host", "part", "content", "run"])
+
+
+def _shared_runs(placed: DataFrame, hosts: DataFrame) -> DataFrame | None:
+    """(host, part, run, seen) of the runs that several pages of a split host have, for hosts
+    whose main texts depend on them; None if there are none."""
+    split = hosts.where("parts > 1").select("known_host")
+    if split.isEmpty():
+        return None
+    pages = placed.join(broadcast_small(split), F.col("host") == F.col("known_host"))
+    undecided = materialize(spread(pages.select("host", "html")).mapInArrow(_undecided, "open_host string").distinct())
+    if undecided.isEmpty():
+        return None
+    pages = placed.join(broadcast_small(undecided), F.col("host") == F.col("open_host"))
+    runs = materialize(spread(pages.select("host", "part", "html")).mapInArrow(_runs, "host string, part int, content long, run long"))
+    seen = runs.select("host", "run", "content").distinct().groupBy("host", "run").agg(F.count("*").alias("seen")).where("seen > 1")
+    return runs.select("host", "part", "run").distinct().join(shuffled(seen), ["host", "run"]).select("host", "part", "run", "seen")
+
+
+def _extract(table: pa.Table, shared: pa.Table | None = None) -> pa.Table:
     parts = [table[k].to_pylist() for k in ("blocks", "owners", "parents", "articles")]
-    return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(main_texts(list(zip(*parts))), pa.string())})
+    known = (shared["run"].to_numpy(), shared["seen"].to_numpy()) if shared else None
+    return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(main_texts(list(zip(*parts)), known), pa.string())})
 
 
 def extract(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
@@ -255,9 +326,13 @@ def extract(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
     or one without main text, gives an empty text; a null url or one without a host
     belongs to the host named by the empty string. Repeated rows are kept; other
     columns are ignored. Hosts with more than `group_pages` pages are split by page
-    id, so no task holds a whole large host."""
+    id, so no task holds a whole large host; runs are still counted over all its pages."""
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", url_host(pages["url"]).alias("host"), "html")
     hosts = materialize(rows.groupBy(F.col("host").alias("known_host")).agg(F.ceil(F.count("*") / group_pages).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("page_id", "url"), F.col("parts")).cast("int")
     placed = rows.join(broadcast_small(hosts), F.col("host") == F.col("known_host")).select("page_id", "url", "host", part.alias("part"), "html")
-    return spread(placed).mapInArrow(_parse, PARSED).groupBy("host", "part").applyInArrow(_extract, "page_id long, url string, text string")
+    groups = spread(placed).mapInArrow(_parse, PARSED).groupBy("host", "part")
+    shared, columns = _shared_runs(placed, hosts), "page_id long, url string, text string"
+    if shared is None:
+        return groups.applyInArrow(lambda table: _extract(table), columns)
+    return groups.cogroup(shared.groupBy("host", "part")).applyInArrow(lambda table, runs: _extract(table, runs), columns)

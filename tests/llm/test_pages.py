@@ -83,6 +83,15 @@ def test_repeated_runs_decide_on_unmarked_pages(spark, monkeypatch):
     assert texts() != bodies
 
 
+def test_runs_are_counted_over_all_pages_of_a_split_host(spark):
+    rng = random.Random(3)
+    banner, bodies = sentence(rng, 20), [sentence(rng, 40) for _ in range(12)]
+    rows = [(k, f"http://a.test/{k}", f"<div><p>{banner}</p><p>{body}</p></div>") for k, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for group in (2, 400):
+        assert {r.page_id: r.text for r in html_extract.extract(pages, group).collect()} == dict(enumerate(bodies))
+
+
 def test_copied_articles_are_found_beside_unique_text(spark):
     rng = random.Random(5)
     copied = sentence(rng, 60)
