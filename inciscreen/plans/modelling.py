@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import __version__
 from ..operators import features as feat
-from ..operators import models
+from ..operators import forests, models
 from ..settings import materialize, output_root
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -233,19 +233,12 @@ def _linear_errors(rows: DataFrame, setting: str, k: int) -> list[tuple]:
 
 
 def _forest_errors(rows: DataFrame, setting: str, k: int) -> list[tuple]:
-    """RMSE of each fold's held-out rows for a forest fitted on the others.
-    The k fits are independent, so they are submitted from a small thread
-    pool and run as concurrent Spark jobs."""
-    folded = materialize(feat.assembler(False).transform(models.fold_column(rows, k)))
-
-    def one(fold: int) -> tuple:
-        forest = models.forest_estimator().fit(folded.filter(F.col("fold") != fold))
-        err = F.col("rating") - F.col("prediction")
-        held = forest.transform(folded.filter(F.col("fold") == fold))
-        return (setting, fold, float(held.agg(F.sqrt(F.avg(err * err))).first()[0]))
-
-    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-        return list(pool.map(one, range(k)))
+    """RMSE of each fold's held-out rows for a forest fitted on the others; the k
+    forests grow together."""
+    folded = materialize(models.fold_column(rows, k))
+    err = F.col("rating") - F.col("prediction")
+    held = forests.held_out_predictions(folded, feat.FEATURE_COLS, k).groupBy("fold").agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+    return [(setting, r.fold, r.rmse) for r in held.collect()]
 
 
 def cross_validate_rating(spark: SparkSession, data_dir: str, k: int = FOLDS) -> DataFrame:

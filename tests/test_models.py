@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from inciscreen.operators import features as feat
-from inciscreen.operators import models
+from inciscreen.operators import forests, models
 from inciscreen.plans import modelling
 
 
@@ -126,6 +126,31 @@ def test_fold_errors_equal_separate_fits(data):
     assert models.linear_fold_errors(folded, feat.FEATURE_COLS, "rating", 5) == pytest.approx(expected, rel=1e-9)
 
 
+def test_forests_grow_alike_from_one_block_or_several(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"p{k}", k % 3, float(a), float(b), 1.0 + 3.0 * bool(a > 4) + 0.5 * bool(b > 7)) for k, (a, b) in enumerate(rng.integers(0, 10, (600, 2)))]
+    folded = spark.createDataFrame(rows, "product_id string, fold int, a double, b double, rating double")
+    one, several = ({r.product_id: r for r in forests.held_out_predictions(folded, ["a", "b"], 2, trees=8, depth=3, block_rows=n).collect()}
+                    for n in (1000, 150))
+    # the third fold is only learnt from
+    assert one.keys() == several.keys() == {r[0] for r in rows if r[1] < 2}
+    for key, row in one.items():
+        assert row.prediction == pytest.approx(row.rating, abs=1e-5)
+        assert several[key].prediction == pytest.approx(row.prediction, abs=1e-5)
+
+
+def test_forest_job_count_does_not_grow_with_folds(spark):
+    rows = spark.range(60).selectExpr("string(id) product_id", "int(id % 6) fold", "double(id % 7) a", "double(id % 5) rating")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+    for folds in (2, 6):
+        spark.sparkContext.setJobGroup(f"forests of {folds}", "")
+        forests.held_out_predictions(rows, ["a"], folds, trees=4, depth=2).collect()
+        jobs.append(len(tracker.getJobIdsForGroup(f"forests of {folds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_boosting_closes_a_tenth_of_the_gap_each_round(spark):
     # one feature that tells the two ratings apart: each round leaves nine tenths of the residual
     rows = [(f"p{k}", Vectors.dense([k % 2, k % 3]), 1.0 + 3 * (k % 2)) for k in range(60)]
