@@ -76,8 +76,8 @@ def predictions(data: RatingData, kind: str) -> DataFrame:
         return _predict(fit_linear_kind(data.train, kind), data.test)
     raw = feat.assembler(False)
     if kind == "random_forest":
-        forest = models.forest_estimator().fit(raw.transform(data.train))
-        return forest.transform(raw.transform(data.test)).select("product_id", "rating", "prediction")
+        rows = data.data.withColumn("fold", F.when(F.col("split") == "test", 0).otherwise(1))
+        return forests.held_out_predictions(rows, feat.FEATURE_COLS, 1).select("product_id", "rating", "prediction")
     if kind == "gradient_boosting":
         out = models.fit_boosting(raw.transform(data.train), raw.transform(data.test))
         return out.select("product_id", "rating", "prediction")
