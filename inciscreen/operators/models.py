@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import t_test_p_value
-from ..settings import materialize
+from ..settings import materialize, spread
 from .features import FEATURES
 
 LINEAR_MODELS = ("linear", "ridge", "lasso")
@@ -72,8 +72,8 @@ def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42, rounds: int
     stay short and a lost executor recomputes at most those rounds.
     """
     mean = train.agg(F.avg("rating")).first()[0]
-    tr = train.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean))
-    te = test.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean))
+    # a small table may come in one partition, which would leave every fit to one core
+    tr, te = (materialize(spread(rows.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean)))) for rows in (train, test))
     for m in range(rounds):
         tree = DecisionTreeRegressor(featuresCol="features_raw", labelCol="_r", predictionCol="_t",
                                      maxDepth=depth, seed=seed + m, maxBins=TREE_BINS)
