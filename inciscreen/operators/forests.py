@@ -68,7 +68,7 @@ def _bootstrap(draw: np.ndarray, tree: int) -> np.ndarray:
     return _POISSON[bits >> np.uint64(48)]
 
 
-def _descend(cells: np.ndarray, at: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
+def descend(cells: np.ndarray, at: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
     """Position, within level `depth` of a tree, of the node that holds each cell in `at`."""
     node, flat = np.zeros(len(at), np.int64), cells.ravel()
     for level in range(depth):
@@ -77,12 +77,26 @@ def _descend(cells: np.ndarray, at: np.ndarray, feature: np.ndarray, cut: np.nda
     return node
 
 
-def _best_splits(sums: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, ...]:
+def bin_sums(cells: np.ndarray, widths: Sequence[int], at: np.ndarray, node: np.ndarray, nodes: int,
+             weights: Sequence[np.ndarray]) -> np.ndarray:
+    """Sums of each of `weights` per node and bin, all features' bins side by side. The
+    cells in `at` lie in the nodes `node`."""
+    sums, start = np.empty((len(weights), nodes, sum(widths))), 0
+    for bins, width in zip(cells, widths):
+        place = node * width + bins[at]
+        for total, weight in zip(sums, weights):
+            total[:, start : start + width] = np.bincount(place, weight, nodes * width).reshape(nodes, width)
+        start += width
+    return sums
+
+
+def best_splits(sums: np.ndarray, widths: Sequence[int], least: float = 1e-6) -> tuple[np.ndarray, ...]:
     """(feature, last bin to the left, left mean, right mean) per node, from the counts
-    and label sums per node and bin. Nodes that no split improves send all to the left."""
+    and label sums per node and bin. Nodes that no split improves by more than `least` per
+    row send all to the left."""
     n, s = sums[:, :, : widths[0]].sum(axis=2)
     mean = s / np.maximum(n, 1)
-    best, feature, cut = np.full(len(n), 1e-6) * np.maximum(n, 1), np.zeros(len(n), np.int64), np.full(len(n), 255, np.uint8)
+    best, feature, cut = np.full(len(n), least) * np.maximum(n, 1), np.zeros(len(n), np.int64), np.full(len(n), 255, np.uint8)
     left, right = mean.copy(), mean.copy()
     start, every = 0, np.arange(len(n))
     for f, width in enumerate(widths):
@@ -133,15 +147,17 @@ def held_out_predictions(rows: DataFrame, features: Sequence[str], folds: int, t
     def node_sums(level: int, feature: np.ndarray, cut: np.ndarray) -> Callable:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells, cell, label, fold, draw, share in opened(batches):
+                held = [np.flatnonzero(fold == f) for f in range(folds)]
                 for tree in range(share, trees, shares):
                     drawn = _bootstrap(draw, tree).astype(float)
-                    for f in range(folds):
-                        used = drawn * (fold != f)
-                        n, s = (np.bincount(cell, w, cells.shape[1]) for w in (used, used * (label - middle)))
+                    weights = drawn, drawn * (label - middle)
+                    every = [np.bincount(cell, w, cells.shape[1]) for w in weights]
+                    for f, own in enumerate(held):
+                        # a forest learns from all rows but those of its own fold
+                        n, s = (total - np.bincount(cell[own], w[own], cells.shape[1]) for total, w in zip(every, weights))
                         at = np.flatnonzero(n)
-                        n, s, node = n[at], s[at], _descend(cells, at, feature[f, tree], cut[f, tree], level)
-                        sums = [[np.bincount(node * w + c[at], v, w << level).reshape(-1, w) for c, w in zip(cells, widths)] for v in (n, s)]
-                        yield from result(f * trees + tree, np.stack([np.concatenate(v, axis=1) for v in sums]))
+                        node = descend(cells, at, feature[f, tree], cut[f, tree], level)
+                        yield from result(f * trees + tree, bin_sums(cells, widths, at, node, 2**level, (n[at], s[at])))
 
         def result(tree: int, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
             found = sums.astype(np.float32).tobytes() if blocks > 1 else _splits_blob(sums, widths)
@@ -177,7 +193,7 @@ def held_out_predictions(rows: DataFrame, features: Sequence[str], folds: int, t
             for f in range(folds):
                 held = np.flatnonzero(fold == f)
                 at, row = np.unique(cell[held], return_inverse=True)
-                guess = middle + sum(value[f, t][_descend(cells, at, feature[f, t], cut[f, t], depth)] for t in range(trees)) / trees
+                guess = middle + sum(value[f, t][descend(cells, at, feature[f, t], cut[f, t], depth)] for t in range(trees)) / trees
                 if ranges[f]:
                     guess = guess.clip(min(r[0] for r in ranges[f]), max(r[1] for r in ranges[f]))
                 columns = [ids.take(pa.array(held)), pa.array(np.full(len(held), f)), pa.array(label[held]), pa.array(guess[row])]
@@ -187,4 +203,4 @@ def held_out_predictions(rows: DataFrame, features: Sequence[str], folds: int, t
 
 
 def _splits_blob(sums: np.ndarray, widths: Sequence[int]) -> bytes:
-    return np.stack([np.asarray(part, float) for part in _best_splits(sums, widths)]).tobytes()
+    return np.stack([np.asarray(part, float) for part in best_splits(sums, widths)]).tobytes()

@@ -139,6 +139,14 @@ def test_forests_grow_alike_from_one_block_or_several(spark):
         assert several[key].prediction == pytest.approx(row.prediction, abs=1e-5)
 
 
+def test_bin_sums_add_up_each_weight_per_node_and_bin():
+    cells = np.array([[0, 1, 1, 0], [2, 0, 2, 1]], np.uint8)
+    at, node = np.array([0, 1, 2]), np.array([0, 1, 1])
+    counts, labels = forests.bin_sums(cells, [2, 3], at, node, 2, (np.array([1.0, 2.0, 3.0]), np.array([0.5, -1.0, 4.0])))
+    assert counts.tolist() == [[1, 0, 0, 0, 1], [0, 5, 2, 0, 3]]
+    assert labels.tolist() == [[0.5, 0, 0, 0, 0.5], [0, 3, -1, 0, 4]]
+
+
 def test_forest_job_count_does_not_grow_with_folds(spark):
     rows = spark.range(60).selectExpr("string(id) product_id", "int(id % 6) fold", "double(id % 7) a", "double(id % 5) rating")
     tracker = spark.sparkContext.statusTracker()
