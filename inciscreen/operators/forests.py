@@ -40,7 +40,7 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> list[np.nda
     return edges
 
 
-def _binned(batch: pa.RecordBatch, edges: Sequence[np.ndarray]) -> np.ndarray:
+def binned(batch: pa.RecordBatch, edges: Sequence[np.ndarray]) -> np.ndarray:
     """One row of bins per row; the features are the last columns of `batch`."""
     columns = batch.columns[-len(edges):]
     return np.column_stack([np.searchsorted(e, c.to_numpy(zero_copy_only=False)).astype(np.uint8) for e, c in zip(edges, columns)])
@@ -48,7 +48,7 @@ def _binned(batch: pa.RecordBatch, edges: Sequence[np.ndarray]) -> np.ndarray:
 
 def _pack(edges: Sequence[np.ndarray]) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(_binned(b, edges), *(c.to_numpy() for c in b.columns[1:4]), b.column(0)) for b in batches if len(b)]
+        parts = [(binned(b, edges), *(c.to_numpy() for c in b.columns[1:4]), b.column(0)) for b in batches if len(b)]
         if parts:
             bins, label, fold, draw = map(np.concatenate, list(zip(*parts))[:4])
             ids = pa.concat_arrays([part[4] for part in parts])

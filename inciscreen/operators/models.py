@@ -1,6 +1,6 @@
-"""Rating models on MLlib: least squares, ridge, lasso, random forest and
-gradient-boosted trees, with their test metrics, cross-validation and the
-tables that explain the linear model.
+"""Rating models: least squares, ridge, lasso and random forest on MLlib, and
+gradient-boosted trees over binned rows, with their test metrics,
+cross-validation and the tables that explain the linear model.
 
 Linear models see features standardised by the training rows' population
 statistics (`features.fit_population_scaler`). MLlib's normal-equation
@@ -14,16 +14,18 @@ the objectives below are converted to MLlib's `regParam` scale:
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import t_test_p_value
-from ..settings import materialize, spread
+from ..settings import materialize
+from . import forests
 from .features import FEATURES
 
 LINEAR_MODELS = ("linear", "ridge", "lasso")
@@ -61,28 +63,85 @@ def forest_estimator(seed: int = 42, trees: int = 100, depth: int = 10) -> Rando
                                  bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=TREE_BINS)
 
 
-def fit_boosting(train: DataFrame, test: DataFrame, seed: int = 42, rounds: int = 100, depth: int = 5,
-                 rate: float = 0.1, checkpoint_every: int = 5) -> DataFrame:
+def fit_boosting(train: DataFrame, test: DataFrame, rounds: int = 100, depth: int = 5, rate: float = 0.1,
+                 checkpoint_every: int = 5) -> DataFrame:
     """Squared-error gradient boosting from the training mean: each round fits
     a regression tree of depth at most `depth` to the current residuals and
-    adds it scaled by `rate`. Returns the test rows with `prediction`.
+    adds it scaled by `rate`. Returns (product_id, rating, prediction) of the test rows.
 
-    Every tree is an MLlib distributed fit; the running scores of the
-    training and test rows are checkpointed every few rounds so the plans
-    stay short and a lost executor recomputes at most those rounds.
+    Features are cut into bins once. Training rows with equal bins always get equal
+    scores, so each block of rows keeps only their count and the sum of their residuals.
+    A tree grows one level per Spark job; the driver adds up the blocks' sums per node
+    and bin. The residuals are checkpointed every few rounds, which keeps plans short.
     """
-    mean = train.agg(F.avg("rating")).first()[0]
-    # a small table may come in one partition, which would leave every fit to one core
-    tr, te = (materialize(spread(rows.select("product_id", "features_raw", "rating").withColumn("_f", F.lit(mean)))) for rows in (train, test))
+    size = len(train.select("features_raw").first()[0])
+    names = [f"x{k}" for k in range(size)]
+
+    def unpacked(rows: DataFrame, *others: str) -> DataFrame:
+        values = vector_to_array("features_raw")
+        return rows.select(*others, F.col("rating").cast("double").alias("rating"), *(values[k].alias(x) for k, x in enumerate(names)))
+
+    rows = unpacked(train)
+    edges = forests.bin_edges(rows, names, TREE_BINS)
+    widths = [len(e) + 1 for e in edges]
+    count, mean = rows.agg(F.count("rating"), F.avg("rating")).first()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(forests.binned(b, edges), b.column(0).to_numpy()) for b in batches if len(b)]
+        if parts:
+            bins, label = map(np.concatenate, zip(*parts))
+            cells, cell = np.unique(bins.view(f"V{size}").ravel(), return_inverse=True)
+            yield block(cells.view(np.uint8).reshape(-1, size).T, np.bincount(cell).astype(float), np.bincount(cell, label - mean))
+
+    def block(*arrays: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], ["cells", "n", "residual"])
+
+    def grown(trees: Sequence[tuple], cells: np.ndarray) -> np.ndarray:
+        """What `trees` add to the score of each cell."""
+        every = np.arange(cells.shape[1])
+        return sum((value[forests.descend(cells, every, feature, cut, depth)] for feature, cut, value in trees), np.zeros(len(every)))
+
+    def opened(batches: Iterator[pa.RecordBatch], trees: Sequence[tuple]) -> Iterator[tuple]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            cells = np.frombuffer(row["cells"], np.uint8).reshape(size, -1)
+            n = np.frombuffer(row["n"])
+            yield cells, n, np.frombuffer(row["residual"]) - n * grown(trees, cells)
+
+    def node_sums(trees: Sequence[tuple], feature: np.ndarray, cut: np.ndarray, level: int) -> Callable:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for cells, n, residual in opened(batches, trees):
+                every = np.arange(len(n))
+                sums = forests.bin_sums(cells, widths, every, forests.descend(cells, every, feature, cut, level), 2**level, (n, residual))
+                yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+
+        return add_up
+
+    def settle(trees: Sequence[tuple]) -> Callable:
+        return lambda batches: (block(*found) for found in opened(batches, trees))
+
+    # a small table still gives every core some rows
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    blocks = max(-(-count // forests.BLOCK_ROWS), min(cores, -(-count // 10_000)), 1)
+    state = "cells binary, n binary, residual binary"
+    packed = materialize(rows.repartition(blocks).mapInArrow(pack, state))
+    trees, settled = [], 0
     for m in range(rounds):
-        tree = DecisionTreeRegressor(featuresCol="features_raw", labelCol="_r", predictionCol="_t",
-                                     maxDepth=depth, seed=seed + m, maxBins=TREE_BINS)
-        model = tree.fit(tr.withColumn("_r", F.col("rating") - F.col("_f")))
-        tr = model.transform(tr).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
-        te = model.transform(te).withColumn("_f", F.col("_f") + rate * F.col("_t")).drop("_t")
-        if (m + 1) % checkpoint_every == 0:
-            tr, te = materialize(tr), materialize(te)
-    return te.withColumnRenamed("_f", "prediction")
+        feature, cut = np.zeros(2**depth - 1, np.int64), np.zeros(2**depth - 1, np.uint8)
+        for level in range(depth):
+            found = packed.mapInArrow(node_sums(trees[settled:], feature, cut, level), "sums binary").collect()
+            total = sum(np.frombuffer(r.sums) for r in found).reshape(2, 2**level, -1)
+            here = slice(2**level - 1, 2 ** (level + 1) - 1)
+            feature[here], cut[here], *means = forests.best_splits(total, widths, 1e-12)
+        trees.append((feature, cut, rate * np.stack(means, axis=1).ravel()))
+        if (m + 1) % checkpoint_every == 0 and m + 1 < rounds:
+            packed, settled = materialize(packed.mapInArrow(settle(trees[settled:]), state)), m + 1
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            score = mean + grown(trees, np.ascontiguousarray(forests.binned(b, edges).T))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(score)], ["product_id", "rating", "prediction"])
+
+    return unpacked(test, "product_id").mapInArrow(predict, "product_id string, rating double, prediction double")
 
 
 def regression_metrics(predictions: DataFrame, train_rows: DataFrame | None = None) -> DataFrame:

@@ -167,6 +167,19 @@ def test_boosting_closes_a_tenth_of_the_gap_each_round(spark):
     assert [r.prediction for r in found] == pytest.approx([2.5 + (r.rating - 2.5) * (1 - 0.9**8) for r in found])
 
 
+def test_a_boosting_round_takes_one_job_per_level(spark):
+    rows = [(f"p{k}", Vectors.dense([k % 5, k % 3]), float(k % 5)) for k in range(60)]
+    train = spark.createDataFrame(rows, ["product_id", "features_raw", "rating"])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = []
+    for rounds in (1, 3):
+        spark.sparkContext.setJobGroup(f"boosting of {rounds}", "")
+        models.fit_boosting(train, train, rounds=rounds, depth=2).collect()
+        jobs.append(len(tracker.getJobIdsForGroup(f"boosting of {rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] - jobs[0] == 2 * 2
+
+
 def test_prices_change_nothing_else(spark, sf0001):
     grid = modelling.price_sensitivity(spark, sf0001, 20.0, 40.0, 3)
     rows = grid.orderBy("candidate_id", "step").limit(9).collect()
