@@ -16,13 +16,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.screen import broadcast_if_small
-from ..settings import materialize
+from ..settings import materialize, session_setting
 
 SOURCE_TAG = "product_search_api"
 
@@ -35,7 +36,7 @@ PRODUCT_FIELDS = (
     ("country", "countries"),
     ("barcode", "code"),
 )
-#: Pages whose parsed bodies a task holds at once.
+#: Pages that a task takes over from Spark and parses at once.
 PARSED_PAGES = 64
 PRODUCT_COLUMNS = ("scan_id", "page", "position") + tuple(o for o, _ in PRODUCT_FIELDS) + ("source",)
 
@@ -115,9 +116,17 @@ def parse_pages(responses: DataFrame) -> DataFrame:
     return pages.withColumn("stops", stops)
 
 
+def few_pages_at_once(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that start within this block hand pages to `parse_pages` in small batches.
+    By default a batch has up to 10,000 rows, so the memory of a task would grow with its
+    share of the responses."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", PARSED_PAGES)
+
+
 def classify_pages(standing: DataFrame) -> DataFrame:
     """The parsed pages, kept as they are read more than once."""
-    return materialize(parse_pages(standing))
+    with few_pages_at_once(standing.sparkSession):
+        return materialize(parse_pages(standing))
 
 
 def stop_pages(classified: DataFrame) -> DataFrame:

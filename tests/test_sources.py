@@ -224,3 +224,24 @@ def test_few_pages_are_read_ahead_of_their_products():
 
     pages = api._parse(batches())
     assert [(len(next(pages)), len(read)) for _ in range(4)] == [(api.PARSED_PAGES, 1)] * 2 + [(api.PARSED_PAGES, 2)] * 2
+
+
+def test_python_is_handed_few_pages_at_once(spark, monkeypatch):
+    parse, most = api._parse, api.PARSED_PAGES
+
+    def checked(batches):
+        for batch in batches:
+            assert len(batch) <= most
+            yield from parse(iter([batch]))
+
+    monkeypatch.setattr(api, "_parse", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    count = 20 * most
+    # Made-up search responses.
+    responses = _responses(spark, [(k, 1, k, "ok", 0, _body([{"code": str(k)}])) for k in range(count)]).coalesce(1)
+    assert {r.barcode for r in api.api_products(responses).collect()} == {str(k) for k in range(count)}
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    responses.write.parquet(os.path.join(landing, "in"))
+    api_stream.run_api_products_stream(spark, os.path.join(landing, "in"), os.path.join(landing, "state"))
+    assert api_stream.current_products(spark, os.path.join(landing, "state")).count() == count
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
